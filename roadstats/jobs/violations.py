@@ -255,3 +255,239 @@ def geo_density(spark: SparkSession, data_dir: str, cell: float = 0.01) -> DataF
 
 
 RAW_SIX = ["Violation_ID", "Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity"]
+
+
+# --- the same results in SQL, for DuckDB over the same tables --------------
+
+# Clean feed rows and the stored detected rows, combined; shared by the checks below.
+COMBINED_VIOLATIONS_CTE = r"""
+WITH clean AS (
+    SELECT
+        Violation_ID,
+        CASE WHEN regexp_full_match(Timestamp,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+             THEN TRY_CAST(Timestamp AS TIMESTAMP) END AS Timestamp,
+        Location,
+        COALESCE(Violation_Type, 'Unknown') AS Violation_Type,
+        Vehicle_Type,
+        COALESCE(CASE WHEN regexp_full_match(Severity, '-?[0-9]+')
+                      THEN TRY_CAST(Severity AS INTEGER) END, 0) AS Severity,
+        Latitude,
+        Longitude
+    FROM violation_feed
+    WHERE COALESCE(Violation_Type, 'Unknown') IN ('Speeding', 'Red Light', 'No Helmet', 'Wrong Lane')
+),
+detected AS (
+    SELECT
+        Violation_ID,
+        CASE WHEN regexp_full_match(Timestamp,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+             THEN TRY_CAST(Timestamp AS TIMESTAMP) END AS Timestamp,
+        Location,
+        Violation_Type,
+        Vehicle_Type,
+        CAST(Severity AS INTEGER) AS Severity,
+        CAST(NULL AS DOUBLE) AS Latitude,
+        CAST(NULL AS DOUBLE) AS Longitude
+    FROM detected_log
+),
+combined AS (SELECT * FROM clean UNION ALL SELECT * FROM detected),
+timed AS (SELECT * FROM clean WHERE Timestamp IS NOT NULL),
+filtered AS (
+    SELECT * FROM combined
+    WHERE Violation_Type IS NOT NULL AND Severity BETWEEN 1 AND 5 AND Timestamp IS NOT NULL
+)
+"""
+
+CLEAN_VIOLATIONS_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM clean"
+DROP_UNTIMED_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM timed"
+READ_DETECTED_LOG_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM detected"
+LOAD_VIOLATIONS_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM combined"
+
+INGEST_VIOLATION_FEED_SQL = r"""
+SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type,
+       CASE WHEN regexp_full_match(Severity, '-?[0-9]+') THEN TRY_CAST(Severity AS INTEGER) END AS Severity,
+       Latitude, Longitude, received_at, source_file
+FROM violation_feed
+"""
+
+PARSE_TIMESTAMPS_SQL = r"""
+SELECT Violation_ID, Timestamp AS raw_timestamp,
+       CASE WHEN regexp_full_match(Timestamp,
+               '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            THEN TRY_CAST(Timestamp AS TIMESTAMP) END AS Timestamp
+FROM violation_feed
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = r"""
+SELECT Violation_ID, Timestamp AS raw_timestamp,
+       CASE WHEN regexp_full_match(Timestamp,
+               '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            THEN TRY_CAST(Timestamp AS TIMESTAMP) END AS Timestamp
+FROM detected_log
+"""
+
+FILL_DEFAULTS_SQL = r"""
+SELECT Violation_ID, Timestamp, Location, COALESCE(Violation_Type, 'Unknown') AS Violation_Type,
+       Vehicle_Type,
+       COALESCE(CASE WHEN regexp_full_match(Severity, '-?[0-9]+')
+                     THEN TRY_CAST(Severity AS INTEGER) END, 0) AS Severity
+FROM violation_feed
+"""
+
+KEEP_VALID_TYPES_SQL = (
+    "SELECT * FROM (" + FILL_DEFAULTS_SQL + ") "
+    "WHERE Violation_Type IN ('Speeding', 'Red Light', 'No Helmet', 'Wrong Lane')"
+)
+
+REJECTED_FEED_ROWS_SQL = r"""
+SELECT * FROM (
+    SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, source_file,
+        CASE
+            WHEN Violation_Type IS NULL
+                 OR Violation_Type NOT IN ('Speeding', 'Red Light', 'No Helmet', 'Wrong Lane') THEN 'type'
+            WHEN NOT COALESCE(regexp_full_match(Timestamp,
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?'), FALSE)
+                 OR TRY_CAST(Timestamp AS TIMESTAMP) IS NULL THEN 'timestamp'
+            WHEN NOT COALESCE(regexp_full_match(Severity, '-?[0-9]+'), FALSE)
+                 OR TRY_CAST(Severity AS INTEGER) IS NULL THEN 'severity'
+        END AS reason
+    FROM violation_feed
+) WHERE reason IS NOT NULL
+"""
+
+TIME_FEATURES_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT *, CAST(hour(Timestamp) AS INTEGER) AS Hour, CAST(dayofweek(Timestamp) + 1 AS INTEGER) AS DowNum,
+       strftime(Timestamp, '%a') AS DayOfWeek, CAST(month(Timestamp) AS INTEGER) AS Month,
+       CAST(year(Timestamp) AS INTEGER) AS Year
+FROM combined
+"""
+
+CALENDAR_FEATURES_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT *, CAST(Timestamp AS DATE) AS Date, CAST(hour(Timestamp) AS INTEGER) AS Hour,
+       dayname(Timestamp) AS DayOfWeek
+FROM combined
+"""
+
+HOUR_WINDOW_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT *, CAST(hour(Timestamp) AS INTEGER) AS Hour, CAST(hour(Timestamp) // 3 * 3 AS INTEGER) AS Hour_Window
+FROM timed
+"""
+
+DAY_TYPE_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT *, CAST(dayofweek(Timestamp) + 1 AS INTEGER) AS DowNum,
+       CASE WHEN dayofweek(Timestamp) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS Day_Type
+FROM timed
+"""
+
+COUNT_BY_HOUR_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT CAST(hour(Timestamp) AS INTEGER) AS Hour, COUNT(*) AS Total_Violations FROM combined GROUP BY 1
+"""
+
+COUNT_BY_WEEKDAY_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT strftime(Timestamp, '%a') AS DayOfWeek, COUNT(*) AS Total_Violations FROM combined GROUP BY 1
+"""
+
+COUNT_BY_TYPE_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Violation_Type, COUNT(*) AS Total_Violations FROM combined GROUP BY 1
+"""
+
+TYPE_BY_HOUR_SQL = COMBINED_VIOLATIONS_CTE + "SELECT Violation_Type, " + ", ".join(
+    f"COUNT(*) FILTER (WHERE hour(Timestamp) = {h}) AS \"{h}\"" for h in range(24)
+) + " FROM combined GROUP BY 1"
+
+COUNT_BY_LOCATION_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Location, COUNT(*) AS Total_Violations FROM combined GROUP BY 1
+"""
+
+TOP_LOCATIONS_SQL = COUNT_BY_LOCATION_SQL + " ORDER BY Total_Violations DESC, Location ASC NULLS LAST LIMIT 5"
+
+COUNT_BY_HOUR_WINDOW_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT CAST(hour(Timestamp) // 3 * 3 AS INTEGER) AS Hour_Window, COUNT(*) AS Total_Violations FROM timed GROUP BY 1
+"""
+
+COUNT_BY_DAY_TYPE_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT CASE WHEN dayofweek(Timestamp) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS Day_Type,
+       COUNT(*) AS Total_Violations
+FROM timed GROUP BY 1
+"""
+
+TYPE_BY_HOUR_WINDOW_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Violation_Type, CAST(hour(Timestamp) // 3 * 3 AS INTEGER) AS Hour_Window, COUNT(*) AS Total_Violations
+FROM timed GROUP BY 1, 2
+"""
+
+TOTAL_VIOLATIONS_SQL = COMBINED_VIOLATIONS_CTE + "SELECT COUNT(*) AS Total_Violations FROM timed"
+
+MEAN_PER_LOCATION_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT CAST(AVG(n) AS DOUBLE) AS Mean_Per_Location FROM (SELECT Location, COUNT(*) AS n FROM timed GROUP BY 1)
+"""
+
+HOTSPOTS_SQL = COMBINED_VIOLATIONS_CTE + """
+, counts AS (SELECT Location, COUNT(*) AS Total_Violations FROM timed GROUP BY 1)
+SELECT * FROM counts WHERE Total_Violations > (SELECT AVG(Total_Violations) FROM counts)
+"""
+
+HOTSPOTS_COMBINED_SQL = COMBINED_VIOLATIONS_CTE + """
+, counts AS (SELECT Location, COUNT(*) AS Total_Violations FROM combined WHERE Timestamp IS NOT NULL GROUP BY 1)
+SELECT * FROM counts WHERE Total_Violations > (SELECT AVG(Total_Violations) FROM counts)
+"""
+
+HOTSPOTS_BY_WINDOW_SQL = COMBINED_VIOLATIONS_CTE + """
+, counts AS (
+    SELECT CAST(hour(Timestamp) // 3 * 3 AS INTEGER) AS Hour_Window, Location, COUNT(*) AS Total_Violations
+    FROM timed GROUP BY 1, 2
+)
+SELECT c.Hour_Window, c.Location, c.Total_Violations FROM counts c
+WHERE c.Total_Violations > (SELECT AVG(Total_Violations) FROM counts m WHERE m.Hour_Window = c.Hour_Window)
+"""
+
+DAILY_LOCATION_COUNTS_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Location, CAST(Timestamp AS DATE) AS Date, COUNT(*) AS Total_Violations
+FROM combined WHERE Timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+LOCATION_HOUR_COUNTS_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Location, CAST(hour(Timestamp) AS INTEGER) AS Hour, COUNT(*) AS Total_Violations
+FROM combined WHERE Timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+FILTER_BY_TYPE_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM combined WHERE Violation_Type IS NOT NULL"
+FILTER_BY_SEVERITY_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM combined WHERE Severity BETWEEN 1 AND 5"
+FILTER_BY_DATE_SQL = COMBINED_VIOLATIONS_CTE + "SELECT * FROM combined WHERE Timestamp IS NOT NULL"
+
+FILTER_VIOLATIONS_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity,
+       CAST(Timestamp AS DATE) AS Date, CAST(hour(Timestamp) AS INTEGER) AS Hour, dayname(Timestamp) AS DayOfWeek
+FROM filtered
+"""
+
+COUNT_BY_DAY_NAME_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT dayname(Timestamp) AS DayOfWeek, COUNT(*) AS Count FROM filtered GROUP BY 1
+"""
+
+TYPE_SHARE_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Violation_Type, COUNT(*) AS Count, COUNT(*) / (SELECT COUNT(*) FROM filtered) AS Share
+FROM filtered GROUP BY 1
+"""
+
+TOP_LOCATIONS_FILTERED_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT Location, COUNT(*) AS Count FROM filtered WHERE Location IS NOT NULL
+GROUP BY 1 ORDER BY Count DESC, Location ASC LIMIT 5
+"""
+
+DISTINCT_TYPES_SQL = COMBINED_VIOLATIONS_CTE + "SELECT DISTINCT Violation_Type FROM combined"
+
+DATE_BOUNDS_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT MIN(CAST(Timestamp AS DATE)) AS min_date, MAX(CAST(Timestamp AS DATE)) AS max_date FROM combined
+"""
+
+GEO_CENTER_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT AVG(Latitude) AS Latitude, AVG(Longitude) AS Longitude FROM combined
+"""
+
+GEO_DENSITY_SQL = COMBINED_VIOLATIONS_CTE + """
+SELECT CAST(floor(Latitude / 0.01) AS BIGINT) AS lat_cell, CAST(floor(Longitude / 0.01) AS BIGINT) AS lon_cell,
+       COUNT(*) AS Count
+FROM filtered WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL GROUP BY 1, 2
+"""
