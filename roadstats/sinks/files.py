@@ -66,6 +66,8 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
@@ -79,6 +81,11 @@ def read_csv_export(spark, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # An unquoted empty field is null and a quoted "" is empty text.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
