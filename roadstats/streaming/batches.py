@@ -1,0 +1,35 @@
+"""Exactly-once output for foreachBatch sinks.
+
+Each micro-batch writes its rows into its own folder, `<table>/batch_id=<n>`.
+Spark's commit protocol makes a folder's `_SUCCESS` marker appear only when
+all of its files are in place, so a batch replayed after a restart (its
+progress was not yet recorded) finds its folder committed and writes nothing
+again.  Readers see the table as one Parquet dataset with a `batch_id` column.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def batch_folder(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/batch_id={batch_id}"
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.format("text").load(folder + "/_SUCCESS").schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows unless that batch is already committed."""
+    folder = batch_folder(table, batch_id)
+    if is_committed(rows.sparkSession, folder):
+        return
+    rows.write.mode("append").parquet(folder)
