@@ -17,6 +17,11 @@ def objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.object_table(t.detections(), t.class_names())
 
 
+def saved_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The object table, computed once, for jobs that read it several times."""
+    return images.materialized_objects(objects(spark, data_dir))
+
+
 def name_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return det.name_detections(t.detections(), t.class_names())
@@ -43,19 +48,19 @@ def vehicle_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.box_overlaps(objects(spark, data_dir))
+    return spatial.box_overlaps(saved_objects(spark, data_dir))
 
 
 def riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.riders(objects(spark, data_dir))
+    return spatial.riders(saved_objects(spark, data_dir))
 
 
 def unhelmeted_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.unhelmeted_riders(objects(spark, data_dir))
+    return spatial.unhelmeted_riders(saved_objects(spark, data_dir))
 
 
 def riders_per_motorcycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.riders_per_motorcycle(objects(spark, data_dir))
+    return spatial.riders_per_motorcycle(saved_objects(spark, data_dir))
 
 
 def validate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def validate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_box_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fr.sample_box_colors(objects(spark, data_dir), Tables(spark, data_dir).frames())
+    return fr.sample_box_colors(saved_objects(spark, data_dir), Tables(spark, data_dir).frames())
 
 
 def red_lights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +76,16 @@ def red_lights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_red_light(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.first_red(objects(spark, data_dir), Tables(spark, data_dir).frames())
+    return rules.first_red(saved_objects(spark, data_dir), Tables(spark, data_dir).frames())
 
 
 def vehicles_past_light(spark: SparkSession, data_dir: str) -> DataFrame:
-    objs = objects(spark, data_dir)
+    objs = saved_objects(spark, data_dir)
     return fr.vehicles_past_light(objs, rules.first_red(objs, Tables(spark, data_dir).frames()))
 
 
 def _stamped(spark: SparkSession, data_dir: str, hits) -> DataFrame:
-    objs = objects(spark, data_dir)
+    objs = saved_objects(spark, data_dir)
     frames = Tables(spark, data_dir).frames()
     return rules.stamp(hits(objs, frames), frames)
 
@@ -98,15 +103,15 @@ def red_light_jumping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.detect_violations(objects(spark, data_dir), Tables(spark, data_dir).frames())
+    return rules.detect_violations(saved_objects(spark, data_dir), Tables(spark, data_dir).frames())
 
 
 def violation_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.violation_annotations(objects(spark, data_dir), Tables(spark, data_dir).frames())
+    return rules.violation_annotations(saved_objects(spark, data_dir), Tables(spark, data_dir).frames())
 
 
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.detection_summary(objects(spark, data_dir), Tables(spark, data_dir).frames())
+    return rules.detection_summary(saved_objects(spark, data_dir), Tables(spark, data_dir).frames())
 
 
 def images_to_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,16 @@ KEY = ["image_id", "det_idx"]
 def name_detections(detections: DataFrame, class_names: DataFrame) -> DataFrame:
     """One row per (image_id, det_idx), with the label filled from the class map.
 
-    Rows repeated by a double upload are equal in every column, so keeping one
-    per key drops exactly the copies.  The class map is the detector's fixed
-    list of class names (one row per class the model can output), so it is
-    broadcast rather than shuffled.
+    Rows repeated by a double upload are equal in every column, so a plain
+    distinct drops exactly the copies (a hash aggregate on all columns, with
+    a map-side step).  The class map is the detector's fixed list of class
+    names (one row per class the model can output), so it is broadcast
+    rather than shuffled.
     """
     names = F.broadcast(class_names.select("cls", F.col("name").alias("_class_name")))
     return (
-        detections.dropDuplicates(KEY)
+        detections.select(*schemas.DETECTION_COLUMNS)
+        .distinct()
         .join(names, "cls", "left")
         .withColumn("label", class_label(F.col("label"), F.col("_class_name"), F.col("cls")))
         .select(*schemas.DETECTION_COLUMNS)

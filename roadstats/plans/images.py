@@ -10,6 +10,7 @@ from roadstats.functions.parsing import iso_text
 from roadstats.operators import detections as det
 from roadstats.operators import rules
 from roadstats.sinks.files import append_rows
+from roadstats.workspace import shared_root
 
 
 def object_table(detections: DataFrame, class_names: DataFrame, threshold: float = schemas.DETECTION_THRESHOLD) -> DataFrame:
@@ -17,6 +18,18 @@ def object_table(detections: DataFrame, class_names: DataFrame, threshold: float
     return det.filter_confidence(det.name_detections(detections, class_names), threshold)
 
 
+def materialized_objects(objects: DataFrame) -> DataFrame:
+    """The object table computed once and saved to the checkpoint folder.
+
+    Every rule reads the object table several times (persons, helmets,
+    motorcycles, lights, vehicles); saving it once cuts the lineage, so the
+    detections are scanned and de-duplicated once instead of once per use,
+    and a lost executor never forces that work again.
+    """
+    shared_root(objects.sparkSession)
+    return objects.checkpoint(eager=True)
+
+
 def to_detected_log(violations: DataFrame) -> DataFrame:
     """Rule rows in the stored table's layout: ISO time text and a 64-bit severity."""
     return violations.select(
@@ -31,7 +44,7 @@ def to_detected_log(violations: DataFrame) -> DataFrame:
 
 def images_to_violations(frames: DataFrame, detections: DataFrame, class_names: DataFrame) -> DataFrame:
     """Violation rows derived from detections by the three rules, ready to append."""
-    objects = object_table(detections, class_names)
+    objects = materialized_objects(object_table(detections, class_names))
     return to_detected_log(rules.detect_violations(objects, frames))
 
 
