@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.operators.counts import largest_first
+from roadstats.workspace import checkpointed
 
 
 def distinct_types(df: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def geo_density(df: DataFrame, cell: float = 0.01) -> DataFrame:
 
 def type_share(filtered: DataFrame) -> DataFrame:
     """Each type's row count and its fraction of all rows."""
-    counts = filtered.groupBy("Violation_Type").agg(F.count(F.lit(1)).alias("Count"))
+    counts = checkpointed(filtered.groupBy("Violation_Type").agg(F.count(F.lit(1)).alias("Count")))
     total = counts.agg(F.sum("Count")).scalar()
     return largest_first(
         counts.withColumn("Share", F.col("Count").cast("double") / total), "Violation_Type", "Count"

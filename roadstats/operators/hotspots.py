@@ -2,7 +2,8 @@
 
 The mean is a scalar subquery over the per-location counts, so Spark computes
 it with a distributed aggregate and the filter runs on the executors; nothing
-passes through the driver.
+passes through the driver.  The counts feed both the mean and the filter, so
+they are computed once and checkpointed rather than read from the input twice.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.operators.counts import TOTAL, largest_first
+from roadstats.workspace import checkpointed
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -34,7 +36,7 @@ def above_mean(counts: DataFrame, count: str = TOTAL) -> DataFrame:
 
 def hotspots(timed: DataFrame) -> DataFrame:
     """Locations with more rows than the mean per location, largest first."""
-    return largest_first(above_mean(location_counts(timed)), "Location")
+    return largest_first(above_mean(checkpointed(location_counts(timed))), "Location")
 
 
 def hotspots_by_window(windowed: DataFrame) -> DataFrame:
@@ -43,7 +45,9 @@ def hotspots_by_window(windowed: DataFrame) -> DataFrame:
     The window means form a table of at most 24 rows (one per window start),
     so joining them back is a broadcast of a fixed, tiny size.
     """
-    counts = windowed.groupBy("Hour_Window", "Location").agg(F.count(F.lit(1)).alias(TOTAL))
+    counts = checkpointed(
+        windowed.groupBy("Hour_Window", "Location").agg(F.count(F.lit(1)).alias(TOTAL))
+    )
     means = counts.groupBy("Hour_Window").agg(F.avg(TOTAL).alias("_mean"))
     return (
         counts.join(F.broadcast(means), "Hour_Window")

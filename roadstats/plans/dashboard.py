@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.operators.filters import filter_test
+from roadstats.workspace import checkpointed
 
 COLUMNS = ["report", "k1", "k2", "value"]
 
@@ -53,7 +54,9 @@ def dashboard_tables(
         F.when(passed, filtered_keys).otherwise(none),
         F.when(passed & has_geo, density_key).otherwise(none),
     )
-    agg = (
+    # One scan and one shuffle for every table; the small result is saved
+    # once so the post-steps below never re-read the input.
+    agg = checkpointed(
         combined.select(F.explode(keys).alias("_k"), "Timestamp", "Latitude", "Longitude")
         .groupBy("_k.report", "_k.k1", "_k.k2")
         .agg(

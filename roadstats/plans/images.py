@@ -10,7 +10,7 @@ from roadstats.functions.parsing import iso_text
 from roadstats.operators import detections as det
 from roadstats.operators import rules
 from roadstats.sinks.files import append_rows
-from roadstats.workspace import shared_root
+from roadstats.workspace import checkpointed
 
 
 def object_table(detections: DataFrame, class_names: DataFrame, threshold: float = schemas.DETECTION_THRESHOLD) -> DataFrame:
@@ -26,8 +26,7 @@ def materialized_objects(objects: DataFrame) -> DataFrame:
     detections are scanned and de-duplicated once instead of once per use,
     and a lost executor never forces that work again.
     """
-    shared_root(objects.sparkSession)
-    return objects.checkpoint(eager=True)
+    return checkpointed(objects)
 
 
 def to_detected_log(violations: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Every input row emits one (report, k1, k2) key per report it feeds; a single
 grouped count with a map-side partial step then produces all reports at once,
 so the input is scanned once and shuffled once however many reports there are.
 Small post-steps (zero-filled cross table, top five, above-mean filter) work on
-the aggregated rows only.
+the aggregated rows only, which are computed once and checkpointed so that no
+post-step re-reads the input.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from roadstats.functions.calendar import window_start
 from roadstats.operators.counts import HOURS, TOTAL
 from roadstats.operators.hotspots import above_mean
 from roadstats.sinks.files import write_reports
+from roadstats.workspace import checkpointed
 
 STACKED_COLUMNS = ["report", "k1", "k2", TOTAL]
 
@@ -29,12 +31,13 @@ def _key(report: str, k1: F.Column, k2: F.Column | None = None) -> F.Column:
 
 
 def _stacked_counts(df: DataFrame, keys: list[F.Column]) -> DataFrame:
-    return (
+    counted = (
         df.select(F.explode(F.array(*keys)).alias("_k"))
         .select("_k.report", "_k.k1", "_k.k2")
         .groupBy("report", "k1", "k2")
         .agg(F.count(F.lit(1)).alias(TOTAL))
     )
+    return checkpointed(counted)
 
 
 def _top(rows: DataFrame, n: int) -> DataFrame:

@@ -37,3 +37,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one job's output."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
     return f"{shared_root(spark)}/roadstats/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """`df` computed now and saved to the shared checkpoint folder.
+
+    Used where one result feeds several branches of a plan: the branches then
+    read the saved rows instead of each recomputing them, and the saved rows
+    survive the loss of the executors that computed them.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
