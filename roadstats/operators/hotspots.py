@@ -77,10 +77,24 @@ def approx_location_count_quantiles(
     ).select(F.col("q").cast("double"), F.col("value").cast("bigint"))
 
 
-def approx_distinct_locations_per_day(timed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per calendar date, a HyperLogLog++ estimate of distinct non-null locations."""
-    return (
-        timed.groupBy(F.to_date("Timestamp").alias("Date"))
-        .agg(F.approx_count_distinct("Location", rsd).alias("n_locations"))
-        .orderBy("Date")
-    )
+def approx_distinct_locations_per_day(timed: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per calendar date, the number of distinct non-null locations.
+
+    By default the count is exact and still cheap: the first aggregate keeps
+    one row per (date, location) pair with a map-side step, and dates times
+    locations stay few however many rows there are.  A HyperLogLog++ sketch
+    (`rsd` given) is smaller again, but on a day with a few dozen locations a
+    single register collision already moves it by several percent.
+    """
+    day = F.to_date("Timestamp").alias("Date")
+    if rsd is not None:
+        counted = timed.groupBy(day).agg(F.approx_count_distinct("Location", rsd).alias("n_locations"))
+    else:
+        pairs = timed.filter(F.col("Location").isNotNull()).select(day, "Location").distinct()
+        counted = pairs.groupBy("Date").agg(F.count(F.lit(1)).alias("n_locations"))
+        # Days whose rows all lack a location still appear, with 0.
+        days = timed.select(day).distinct()
+        counted = days.join(counted, "Date", "left").select(
+            "Date", F.coalesce("n_locations", F.lit(0)).cast("bigint").alias("n_locations")
+        )
+    return counted.orderBy("Date")
