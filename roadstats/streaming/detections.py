@@ -4,7 +4,7 @@ Detector output lands as Parquet files, each holding complete detection lists
 for its images (a detector writes an image's list in one go).  Every new
 (image_id, det_idx) key passes once: a list logged twice, in the same file or
 a later one, is dropped by the streaming de-duplication, whose state lives in
-the checkpoint.  Each micro-batch then judges its images whole, against the
+the checkpoint.  Each micro-batch then applies the rules to its images whole, against the
 frames table, and appends the rows to the detected table.
 """
 
@@ -33,13 +33,13 @@ def stream_detect_violations(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     fresh = reader.parquet(landing).dropDuplicates(["image_id", "det_idx"])
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def apply_rules(batch: DataFrame, batch_id: int) -> None:
         rows = images.images_to_violations(frames, batch, class_names)
         write_batch(rows, table, batch_id)
 
     query = (
         fresh.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(judge)
+        .foreachBatch(apply_rules)
         .trigger(availableNow=True)
         .start()
     )

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with SQL stating its result returns the same rows as DuckDB on the same tables."""
 
 import importlib
 import os

@@ -50,7 +50,7 @@ def test_hourly_counts_include_late_rows(spark, scratch):
     assert got == {("A", dt.datetime(2024, 3, 1, 10)): 3, ("A", dt.datetime(2024, 2, 20, 10)): 1}
 
 
-def test_detection_stream_judges_each_image_once(spark, scratch):
+def test_detection_stream_checks_each_image_once(spark, scratch):
     landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "detected", "ckpt"))
     scene = [
         ("a", 0, 3, "motorcycle", 0.9, 0.0, 0.0, 100.0, 100.0),
@@ -62,7 +62,7 @@ def test_detection_stream_judges_each_image_once(spark, scratch):
     names = spark.createDataFrame([(0, "person"), (3, "motorcycle")], schemas.CLASS_NAME_SCHEMA)
     spark.createDataFrame(scene, schemas.DETECTION_SCHEMA).write.parquet(os.path.join(landing, "d1"))
     detection_stream.stream_detect_violations(spark, landing + "/*", frames, names, table, ckpt)
-    # the same list logged again later must not be judged twice
+    # the same list logged again later must not be checked twice
     spark.createDataFrame(scene, schemas.DETECTION_SCHEMA).write.parquet(os.path.join(landing, "d2"))
     detection_stream.stream_detect_violations(spark, landing + "/*", frames, names, table, ckpt)
     rows = detection_stream.read_detected_stream_table(spark, table).collect()
