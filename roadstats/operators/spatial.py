@@ -29,6 +29,10 @@ def _person_centres(objects: DataFrame) -> DataFrame:
         "image_id",
         "det_idx",
         "conf",
+        "x1",
+        "y1",
+        "x2",
+        "y2",
         geo.center_x(F.col("x1"), F.col("x2")).alias("cx"),
         geo.center_x(F.col("y1"), F.col("y2")).alias("cy"),
     )
@@ -61,11 +65,7 @@ def _centre_inside_motorcycle() -> F.Column:
     )
 
 
-def riders(objects: DataFrame) -> DataFrame:
-    """Persons whose box centre lies in some motorcycle box of the image, edges included.
-
-    One row per person, however many motorcycles hold its centre.
-    """
+def _riders_with_boxes(objects: DataFrame) -> DataFrame:
     points = geo.file_points(_person_centres(objects), "cx", "cy", prefix="p_")
     points = points.withColumnRenamed("image_id", "p_image_id")
     hits = points.join(
@@ -73,9 +73,18 @@ def riders(objects: DataFrame) -> DataFrame:
         _same_cell("p_", "m_") & _centre_inside_motorcycle(),
         "left_semi",
     )
-    return hits.select(F.col("p_image_id").alias("image_id"), "det_idx", "conf").dropDuplicates(
-        ["image_id", "det_idx"]
-    )
+    # A person inside motorcycles of several levels matches once per level.
+    return hits.select(
+        F.col("p_image_id").alias("image_id"), "det_idx", "conf", "x1", "y1", "x2", "y2"
+    ).dropDuplicates(["image_id", "det_idx"])
+
+
+def riders(objects: DataFrame) -> DataFrame:
+    """Persons whose box centre lies in some motorcycle box of the image, edges included.
+
+    One row per person, however many motorcycles hold its centre.
+    """
+    return _riders_with_boxes(objects).select("image_id", "det_idx", "conf")
 
 
 def riders_per_motorcycle(objects: DataFrame) -> DataFrame:
@@ -149,12 +158,11 @@ def box_overlaps(objects: DataFrame) -> DataFrame:
 
 def unhelmeted_riders(objects: DataFrame, min_ratio: float = MIN_HELMET_RATIO) -> DataFrame:
     """Riders that no helmet covers by more than `min_ratio` of the rider's box."""
-    rider_rows = riders(objects)
-    rider_boxes = kind_rows(objects, "person").join(rider_rows.select("image_id", "det_idx"), ["image_id", "det_idx"], "left_semi")
+    rider_boxes = _riders_with_boxes(objects)
     covered = _overlap_pairs(rider_boxes, kind_rows(objects, "helmet")).filter(
         F.col("ratio") > F.lit(float(min_ratio))
     )
-    return rider_rows.join(
+    return rider_boxes.select("image_id", "det_idx", "conf").join(
         covered.select("image_id", F.col("person_idx").alias("det_idx")),
         ["image_id", "det_idx"],
         "left_anti",
