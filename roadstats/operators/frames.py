@@ -56,6 +56,10 @@ def _lights_to_sample(objects: DataFrame) -> DataFrame:
     return lights.select(
         "image_id",
         "det_idx",
+        "x1",
+        "y1",
+        "x2",
+        "y2",
         ((bx[0] + bx[2]) / 2.0).cast("int").alias("_px"),
         ((bx[1] + bx[3]) / 2.0).cast("int").alias("_py"),
     )
@@ -65,47 +69,60 @@ def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sample_box_colors(
-    objects: DataFrame, frames: DataFrame, max_broadcast_rows: int = BROADCAST_LIGHT_ROWS
-) -> DataFrame:
-    """RGB of the frame pixel at each traffic light's rounded box centre.
+def _sampled_lights(lights: DataFrame, frames: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Lights whose frame exists, with the clamped centre and its colour (null if broken).
 
-    The centre is truncated toward zero and clamped into the frame; frames
-    store blue, green, red (then alpha) bytes, or one grey byte.  A missing or
-    broken frame gives null colours.  When the light rows are few enough they
-    are broadcast and the frames are read in place, never shuffled; beyond
-    that bound both sides are shuffled on image_id, the frames cut to the
-    needed columns.
+    When the light rows are few enough (a counted bound) they are broadcast
+    and the frames are read in place, never shuffled; beyond that bound both
+    sides are shuffled on image_id, the frames cut to the needed columns.
     """
-    lights = _lights_to_sample(objects)
     pixels = frames.select("image_id", "width", "height", "nChannels", "data")
     if _fits_broadcast(lights, max_broadcast_rows):
         hits = pixels.join(F.broadcast(lights), "image_id")
     else:
         hits = pixels.join(lights, "image_id")
-    valid = frame_is_valid()
     sized = hits.withColumns(
         {
-            "_valid": valid,
-            "px": F.least(F.greatest(F.col("_px"), F.lit(0)), F.col("width") - 1),
-            "py": F.least(F.greatest(F.col("_py"), F.lit(0)), F.col("height") - 1),
+            "_valid": frame_is_valid(),
+            "_cpx": F.least(F.greatest(F.col("_px"), F.lit(0)), F.col("width") - 1),
+            "_cpy": F.least(F.greatest(F.col("_py"), F.lit(0)), F.col("height") - 1),
         }
     )
-    start = (F.col("py").cast("bigint") * F.col("width") + F.col("px")) * F.col("nChannels") + 1
+    start = (F.col("_cpy").cast("bigint") * F.col("width") + F.col("_cpx")) * F.col("nChannels") + 1
     blue = _byte_at(F.col("data"), start)
     grey = F.col("nChannels") == 1
     green = F.when(grey, blue).otherwise(_byte_at(F.col("data"), start + 1))
     red = F.when(grey, blue).otherwise(_byte_at(F.col("data"), start + 2))
     ok = F.col("_valid")
-    sampled = sized.select(
+    return sized.select(
         "image_id",
         "det_idx",
-        F.col("px").alias("_cpx"),
-        F.col("py").alias("_cpy"),
+        "x1",
+        "y1",
+        "x2",
+        "y2",
+        "_cpx",
+        "_cpy",
         F.when(ok, red).alias("r"),
         F.when(ok, green).alias("g"),
         F.when(ok, blue).alias("b"),
     )
+
+
+def sample_box_colors(
+    objects: DataFrame, frames: DataFrame, max_broadcast_rows: int = BROADCAST_LIGHT_ROWS
+) -> DataFrame:
+    """RGB of the frame pixel at each traffic light's rounded box centre.
+
+    The centre is truncated toward zero and clamped into the frame; frames
+    store blue, green, red (then alpha) bytes, or one grey byte.  A missing or
+    broken frame gives null colours.  Pixel bytes are never shuffled while the
+    light rows stay under `max_broadcast_rows`.
+    """
+    lights = _lights_to_sample(objects)
+    sampled = _sampled_lights(lights, frames, max_broadcast_rows).select(
+        "image_id", "det_idx", "_cpx", "_cpy", "r", "g", "b"
+    )
     # Lights whose frame is missing keep their unclamped centre and no colour.
     return lights.join(sampled, ["image_id", "det_idx"], "left").select(
         "image_id",
@@ -118,10 +135,39 @@ def sample_box_colors(
     )
 
 
+def _is_red(r: Column, g: Column, b: Column) -> Column:
+    return (r > RED_MIN) & (r > g + RED_MARGIN) & (r > b + RED_MARGIN)
+
+
+def first_red_lights(
+    objects: DataFrame, frames: DataFrame, max_broadcast_rows: int = BROADCAST_LIGHT_ROWS
+) -> DataFrame:
+    """Per image, the red light earliest in detector order, straight from the frames.
+
+    A light whose frame is missing or broken is never red, so only lights
+    with a frame are sampled.  The earliest is a grouped minimum of
+    (det_idx, box), so each task sends one candidate per image to the
+    shuffle and the box comes with it.
+    """
+    sampled = _sampled_lights(_lights_to_sample(objects), frames, max_broadcast_rows)
+    reds = sampled.filter(_is_red(F.col("r"), F.col("g"), F.col("b")))
+    first = reds.groupBy("image_id").agg(
+        F.min(F.struct("det_idx", "x1", "y1", "x2", "y2")).alias("_first")
+    )
+    return first.select(
+        "image_id",
+        "_first.det_idx",
+        "_first.x1",
+        "_first.y1",
+        "_first.x2",
+        "_first.y2",
+        geo.center_x(F.col("_first.y1"), F.col("_first.y2")).alias("light_cy"),
+    )
+
+
 def red_lights(colors: DataFrame) -> DataFrame:
     """Lights whose sampled colour is red: r > 120, r > g + 30 and r > b + 30."""
-    r, g, b = F.col("r"), F.col("g"), F.col("b")
-    return colors.filter((r > RED_MIN) & (r > g + RED_MARGIN) & (r > b + RED_MARGIN))
+    return colors.filter(_is_red(F.col("r"), F.col("g"), F.col("b")))
 
 
 def first_red_light(reds: DataFrame, objects: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def triple_riding_hits(objects: DataFrame) -> DataFrame:
 
 
 def first_red(objects: DataFrame, frames: DataFrame) -> DataFrame:
-    reds = fr.red_lights(fr.sample_box_colors(objects, frames))
-    return fr.first_red_light(reds, objects)
+    return fr.first_red_lights(objects, frames)
 
 
 def red_light_hits(objects: DataFrame, frames: DataFrame) -> DataFrame:
