@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadstats import schemas
 from roadstats.operators.frames import frame_is_valid
@@ -72,3 +73,20 @@ def detect_objects(
     """
     valid = frames.filter(frame_is_valid()).select("image_id", "width", "height", "nChannels", "data")
     return valid.mapInPandas(_detect_batches(make_detector, float(threshold)), schemas.DETECTION_SCHEMA)
+
+
+def explode_detections(per_image: DataFrame, column: str = "detections") -> DataFrame:
+    """Per-image detection lists as one row per object, in the detections layout.
+
+    `column` holds an array of structs with cls, conf, x1, y1, x2, y2, in the
+    model's order; each element's position becomes det_idx.  Labels are left
+    null for `name_detections` to fill from the class map.
+    """
+    exploded = per_image.select("image_id", F.posexplode(column).alias("det_idx", "_d"))
+    return exploded.select(
+        "image_id",
+        F.col("det_idx").cast("int").alias("det_idx"),
+        F.col("_d.cls").cast("int").alias("cls"),
+        F.lit(None).cast("string").alias("label"),
+        *[F.col(f"_d.{c}").cast("double").alias(c) for c in ("conf", "x1", "y1", "x2", "y2")],
+    )

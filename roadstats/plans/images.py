@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadstats import schemas
 from roadstats.functions.parsing import iso_text
 from roadstats.operators import detections as det
+from roadstats.operators.inference import detect_objects
 from roadstats.operators import rules
 from roadstats.sinks.files import append_rows
 from roadstats.workspace import checkpointed
@@ -47,6 +48,23 @@ def images_to_violations(frames: DataFrame, detections: DataFrame, class_names:
     return to_detected_log(rules.detect_violations(objects, frames))
 
 
+def frames_to_violations(
+    frames: DataFrame,
+    make_detector,
+    class_names: DataFrame,
+    threshold: float = schemas.DETECTION_THRESHOLD,
+) -> DataFrame:
+    """Camera frames to stored-table rows: run the model, then the three rules.
+
+    The model's detections are saved once (checkpointed) before the rules
+    read them, so inference runs exactly once per frame however many times
+    the rules look at the objects.
+    """
+    detections = detect_objects(frames, make_detector, threshold)
+    objects = materialized_objects(object_table(detections, class_names, threshold))
+    return to_detected_log(rules.detect_violations(objects, frames))
+
+
 def append_detected_violations(batch: DataFrame, table_path: str) -> bool:
     """Appends a batch of derived rows to the stored detected table.
 

@@ -24,3 +24,37 @@ def test_detector_sees_rgb_and_threshold_applies(spark):
 
     rows = sorted((r.image_id, r.det_idx, r.cls) for r in detect_objects(frames, make_detector).collect())
     assert rows == [("grey", 0, 7), ("grey", 1, 7), ("rgb", 0, 30), ("rgb", 1, 10)]
+
+
+def test_explode_keeps_model_order(spark):
+    from roadstats.operators.inference import explode_detections
+
+    per_image = spark.createDataFrame(
+        [("a", [(3, 0.9, 0.0, 0.0, 1.0, 1.0), (0, 0.8, 1.0, 1.0, 2.0, 2.0)]), ("b", [])],
+        "image_id string, detections array<struct<cls:int,conf:double,x1:double,y1:double,x2:double,y2:double>>",
+    )
+    rows = [(r.image_id, r.det_idx, r.cls) for r in explode_detections(per_image).orderBy("det_idx").collect()]
+    assert rows == [("a", 0, 3), ("a", 1, 0)]
+    assert explode_detections(per_image).columns == schemas.DETECTION_COLUMNS
+
+
+def test_frames_to_violations_runs_model_then_rules(spark):
+    from roadstats.plans.images import frames_to_violations
+
+    frames = spark.createDataFrame(
+        [("cam/a.png", "Intersection_9", dt.datetime(2024, 3, 1, 8, 0, 0, 250000), 4, 4, 3, bytes(48))],
+        schemas.FRAME_SCHEMA,
+    )
+    names = spark.createDataFrame([(0, "person"), (3, "motorcycle")], schemas.CLASS_NAME_SCHEMA)
+
+    def make_detector():
+        # a made-up scene: one rider on a motorcycle, no helmet
+        def detect(rgb):
+            return [(3, 0.95, 0.0, 0.0, 4.0, 4.0), (0, 0.9, 1.0, 1.0, 3.0, 3.0)]
+
+        return detect
+
+    rows = frames_to_violations(frames, make_detector, names).collect()
+    assert [(r.Violation_Type, r.Location, r.Timestamp, r.Severity) for r in rows] == [
+        ("No Helmet", "Intersection_9", "2024-03-01T08:00:00.250000", 3)
+    ]
