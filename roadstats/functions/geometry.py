@@ -70,26 +70,42 @@ def file_boxes(df: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def file_boxes_upward(df: DataFrame, prefix: str = "") -> DataFrame:
-    """Files a box under the cells it touches at its own level and every level above.
+def levels_in_use(df: DataFrame, prefix: str = "") -> list[int]:
+    """The distinct grid levels of a table's boxes: at most LEVELS small integers."""
+    x1, y1, x2, y2 = (F.col(prefix + c) for c in ("x1", "y1", "x2", "y2"))
+    return sorted(r[0] for r in df.select(box_level(x1, y1, x2, y2)).distinct().collect())
+
+
+def _level_list(levels: list[int] | None) -> Column:
+    chosen = range(LEVELS) if levels is None else levels
+    return F.array(*[F.lit(int(v)) for v in chosen]).cast("array<int>")
+
+
+def file_boxes_upward(df: DataFrame, prefix: str = "", levels: list[int] | None = None) -> DataFrame:
+    """Files a box under the cells it touches at its own level and the levels above.
 
     A box is never larger than the cells of those levels, so it touches at
-    most 2 x 2 cells per level; also adds `prefix + 'own_level'`.
+    most 2 x 2 cells per level; also adds `prefix + 'own_level'`.  With
+    `levels`, only those levels are used (the levels the other side of the
+    join occupies), so boxes are not copied to levels nothing else uses.
     """
     x1, y1, x2, y2 = (F.col(prefix + c) for c in ("x1", "y1", "x2", "y2"))
     own = box_level(x1, y1, x2, y2)
-    out = df.withColumn(prefix + "own_level", own).withColumn(
-        prefix + "level", F.explode(F.sequence(own, F.lit(LEVELS - 1)))
-    )
+    above = F.filter(_level_list(levels), lambda lv: lv >= own)
+    out = df.withColumn(prefix + "own_level", own).withColumn(prefix + "level", F.explode(above))
     side = _cell_side(F.col(prefix + "level"))
     return out.withColumn(prefix + "gx", F.explode(_span(x1, x2, side))).withColumn(
         prefix + "gy", F.explode(_span(y1, y2, side))
     )
 
 
-def file_points(df: DataFrame, x: str, y: str, prefix: str = "") -> DataFrame:
-    """One row per level for a point: the cell holding (x, y) at that level."""
-    out = df.withColumn(prefix + "level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+def file_points(df: DataFrame, x: str, y: str, prefix: str = "", levels: list[int] | None = None) -> DataFrame:
+    """One row per level for a point: the cell holding (x, y) at that level.
+
+    With `levels`, only those levels (the ones the boxes on the other side of
+    the join occupy) are used.
+    """
+    out = df.withColumn(prefix + "level", F.explode(_level_list(levels)))
     side = _cell_side(F.col(prefix + "level"))
     return out.withColumns(
         {

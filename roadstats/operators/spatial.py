@@ -38,13 +38,20 @@ def _person_centres(objects: DataFrame) -> DataFrame:
     )
 
 
-def _filed_motorcycles(objects: DataFrame) -> DataFrame:
-    motos = _prefixed(
+def _motorcycles(objects: DataFrame) -> DataFrame:
+    return _prefixed(
         kind_rows(objects, "motorcycle"),
         "m_",
         ["image_id", "det_idx", "conf", "x1", "y1", "x2", "y2"],
     )
-    return geo.file_boxes(motos, prefix="m_")
+
+
+def _filed_points_and_motorcycles(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Person centres filed at the levels motorcycles occupy, and the filed motorcycles."""
+    motos = _motorcycles(objects)
+    levels = geo.levels_in_use(motos, "m_")
+    points = geo.file_points(_person_centres(objects), "cx", "cy", prefix="p_", levels=levels)
+    return points, geo.file_boxes(motos, prefix="m_")
 
 
 def _same_cell(left: str, right: str) -> F.Column:
@@ -66,10 +73,10 @@ def _centre_inside_motorcycle() -> F.Column:
 
 
 def _riders_with_boxes(objects: DataFrame) -> DataFrame:
-    points = geo.file_points(_person_centres(objects), "cx", "cy", prefix="p_")
+    points, motos = _filed_points_and_motorcycles(objects)
     points = points.withColumnRenamed("image_id", "p_image_id")
     hits = points.join(
-        _filed_motorcycles(objects),
+        motos,
         _same_cell("p_", "m_") & _centre_inside_motorcycle(),
         "left_semi",
     )
@@ -92,12 +99,12 @@ def riders_per_motorcycle(objects: DataFrame) -> DataFrame:
 
     A person counts for every motorcycle that holds its centre.
     """
-    points = geo.file_points(_person_centres(objects), "cx", "cy", prefix="p_")
+    points, motos = _filed_points_and_motorcycles(objects)
     points = points.select(
         F.col("image_id").alias("p_image_id"), F.col("det_idx").alias("p_det_idx"), "cx", "cy",
         "p_level", "p_gx", "p_gy",
     )
-    joined = _filed_motorcycles(objects).join(
+    joined = motos.join(
         points, _same_cell("m_", "p_") & _centre_inside_motorcycle(), "left"
     )
     return joined.groupBy(
@@ -128,15 +135,17 @@ def _overlap_pairs(persons: DataFrame, helmets: DataFrame) -> DataFrame:
     h_box = (F.col("h_x1"), F.col("h_y1"), F.col("h_x2"), F.col("h_y2"))
     positive = geo.overlap_area(p_box, h_box) > 0
 
+    # Copies go only to levels where the other side has boxes of its own.
+    p_levels, h_levels = geo.levels_in_use(p, "p_"), geo.levels_in_use(h, "h_")
     # Person no larger than the helmet: person filed upward, helmet at its level.
-    small_person = geo.file_boxes_upward(p, "p_").join(
+    small_person = geo.file_boxes_upward(p, "p_", h_levels).join(
         geo.file_boxes(h, "h_"),
         _same_cell("p_", "h_") & (F.col("p_own_level") <= F.col("h_level")) & positive
         & corner_cell(F.col("h_level")),
     )
     # Helmet strictly smaller than the person: helmet filed upward.
     small_helmet = geo.file_boxes(p, "p_").join(
-        geo.file_boxes_upward(h, "h_"),
+        geo.file_boxes_upward(h, "h_", p_levels),
         _same_cell("p_", "h_") & (F.col("h_own_level") < F.col("p_level")) & positive
         & corner_cell(F.col("p_level")),
     )
