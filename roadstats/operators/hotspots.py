@@ -90,11 +90,7 @@ def approx_distinct_locations_per_day(timed: DataFrame, rsd: float | None = None
     if rsd is not None:
         counted = timed.groupBy(day).agg(F.approx_count_distinct("Location", rsd).alias("n_locations"))
     else:
-        pairs = timed.filter(F.col("Location").isNotNull()).select(day, "Location").distinct()
-        counted = pairs.groupBy("Date").agg(F.count(F.lit(1)).alias("n_locations"))
-        # Days whose rows all lack a location still appear, with 0.
-        days = timed.select(day).distinct()
-        counted = days.join(counted, "Date", "left").select(
-            "Date", F.coalesce("n_locations", F.lit(0)).cast("bigint").alias("n_locations")
-        )
+        # count() skips the null location, so a day with only null locations gives 0.
+        pairs = timed.select(day, "Location").distinct()
+        counted = pairs.groupBy("Date").agg(F.count("Location").alias("n_locations"))
     return counted.orderBy("Date")

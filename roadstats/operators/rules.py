@@ -14,6 +14,7 @@ from roadstats.functions.labels import vehicle_name
 from roadstats.operators import frames as fr
 from roadstats.operators import spatial
 from roadstats.operators.detections import round_boxes, with_kind
+from roadstats.workspace import checkpointed
 
 SOURCE = "yolo"
 
@@ -50,11 +51,18 @@ def triple_riding_hits(objects: DataFrame) -> DataFrame:
 
 
 def first_red(objects: DataFrame, frames: DataFrame) -> DataFrame:
-    return fr.first_red_lights(objects, frames)
+    """Each image's first red light, computed now and saved (at most one row per image).
+
+    Finding it reads frame pixels, the costliest input; saving the small
+    result means no later branch of a job reads the pixels again.
+    """
+    return checkpointed(fr.first_red_lights(objects, frames))
 
 
-def red_light_hits(objects: DataFrame, frames: DataFrame) -> DataFrame:
-    past = fr.vehicles_past_light(objects, first_red(objects, frames))
+def red_light_hits(objects: DataFrame, frames: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Vehicles past the first red light; `first` may be passed in when already built."""
+    first = first if first is not None else first_red(objects, frames)
+    past = fr.vehicles_past_light(objects, first)
     return _hits(past, RED_LIGHT_JUMP, vehicle_name(F.col("label")))
 
 
@@ -82,11 +90,11 @@ def stamp(hits: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
-def all_hits(objects: DataFrame, frames: DataFrame) -> DataFrame:
+def all_hits(objects: DataFrame, frames: DataFrame, first: DataFrame | None = None) -> DataFrame:
     return (
         no_helmet_hits(objects)
         .unionByName(triple_riding_hits(objects))
-        .unionByName(red_light_hits(objects, frames))
+        .unionByName(red_light_hits(objects, frames, first))
     )
 
 
@@ -102,11 +110,13 @@ def violation_annotations(objects: DataFrame, frames: DataFrame) -> DataFrame:
         F.lit(TRIPLE_RIDING[0]), F.lit(TRIPLE_RIDING[5]),
         F.lit(RED_LIGHT_JUMP[0]), F.lit(RED_LIGHT_JUMP[5]),
     )
-    subjects = all_hits(objects, frames).select(
+    # The red lights are found once: they feed both the rule and their own captions.
+    first = first_red(objects, frames)
+    subjects = all_hits(objects, frames, first).select(
         "image_id", "det_idx", captions[F.col("Label")].alias("caption_label"), F.col("Confidence").alias("conf")
     )
     confs = objects.select("image_id", "det_idx", "conf")
-    lights = first_red(objects, frames).select(
+    lights = first.select(
         "image_id", "det_idx", F.lit(RED_LIGHT_CAPTION).alias("caption_label")
     ).join(confs, ["image_id", "det_idx"])
     marked = subjects.unionByName(lights)
