@@ -70,10 +70,14 @@ def file_boxes(df: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def levels_in_use(df: DataFrame, prefix: str = "") -> list[int]:
-    """The distinct grid levels of a table's boxes: at most LEVELS small integers."""
-    x1, y1, x2, y2 = (F.col(prefix + c) for c in ("x1", "y1", "x2", "y2"))
-    return sorted(r[0] for r in df.select(box_level(x1, y1, x2, y2)).distinct().collect())
+def levels_by_kind(objects: DataFrame, kind: str = "kind") -> dict[str, list[int]]:
+    """Grid levels occupied by each kind of object, from one small aggregate.
+
+    The answer is bounded by kinds x LEVELS integers, so it is collected.
+    """
+    lvl = box_level(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
+    rows = objects.groupBy(kind).agg(F.collect_set(lvl).alias("levels")).collect()
+    return {r[kind]: sorted(r["levels"]) for r in rows if r[kind] is not None}
 
 
 def _level_list(levels: list[int] | None) -> Column:

@@ -40,6 +40,9 @@ def filter_confidence(named: DataFrame, threshold: float = schemas.DETECTION_THR
 
 
 def with_kind(objects: DataFrame) -> DataFrame:
+    """Adds `kind` from the label, unless the table already carries it."""
+    if "kind" in objects.columns:
+        return objects
     return objects.withColumn("kind", object_kind(F.col("label")))
 
 

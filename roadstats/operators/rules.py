@@ -41,12 +41,12 @@ def _hits(rows: DataFrame, rule: tuple, vehicle: F.Column | None = None) -> Data
     )
 
 
-def no_helmet_hits(objects: DataFrame) -> DataFrame:
-    return _hits(spatial.unhelmeted_riders(objects), NO_HELMET)
+def no_helmet_hits(objects: DataFrame, levels: dict | None = None) -> DataFrame:
+    return _hits(spatial.unhelmeted_riders(objects, levels=levels), NO_HELMET)
 
 
-def triple_riding_hits(objects: DataFrame) -> DataFrame:
-    loaded = spatial.riders_per_motorcycle(objects).filter(F.col("n_riders") >= MIN_RIDERS)
+def triple_riding_hits(objects: DataFrame, levels: dict | None = None) -> DataFrame:
+    loaded = spatial.riders_per_motorcycle(objects, levels).filter(F.col("n_riders") >= MIN_RIDERS)
     return _hits(loaded, TRIPLE_RIDING)
 
 
@@ -91,9 +91,10 @@ def stamp(hits: DataFrame, frames: DataFrame) -> DataFrame:
 
 
 def all_hits(objects: DataFrame, frames: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    levels = spatial.object_levels(objects)
     return (
-        no_helmet_hits(objects)
-        .unionByName(triple_riding_hits(objects))
+        no_helmet_hits(objects, levels)
+        .unionByName(triple_riding_hits(objects, levels))
         .unionByName(red_light_hits(objects, frames, first))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import geometry as geo
-from roadstats.operators.detections import kind_rows
+from roadstats.operators.detections import kind_rows, with_kind
 
 MIN_HELMET_RATIO = 0.02
 
@@ -46,11 +46,17 @@ def _motorcycles(objects: DataFrame) -> DataFrame:
     )
 
 
-def _filed_points_and_motorcycles(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+def object_levels(objects: DataFrame) -> dict[str, list[int]]:
+    """Grid levels per object kind; pass the result to several joins to look them up once."""
+    return geo.levels_by_kind(with_kind(objects))
+
+
+def _filed_points_and_motorcycles(objects: DataFrame, levels: dict) -> tuple[DataFrame, DataFrame]:
     """Person centres filed at the levels motorcycles occupy, and the filed motorcycles."""
     motos = _motorcycles(objects)
-    levels = geo.levels_in_use(motos, "m_")
-    points = geo.file_points(_person_centres(objects), "cx", "cy", prefix="p_", levels=levels)
+    points = geo.file_points(
+        _person_centres(objects), "cx", "cy", prefix="p_", levels=levels.get("motorcycle", [])
+    )
     return points, geo.file_boxes(motos, prefix="m_")
 
 
@@ -72,8 +78,8 @@ def _centre_inside_motorcycle() -> F.Column:
     )
 
 
-def _riders_with_boxes(objects: DataFrame) -> DataFrame:
-    points, motos = _filed_points_and_motorcycles(objects)
+def _riders_with_boxes(objects: DataFrame, levels: dict) -> DataFrame:
+    points, motos = _filed_points_and_motorcycles(objects, levels)
     points = points.withColumnRenamed("image_id", "p_image_id")
     hits = points.join(
         motos,
@@ -86,20 +92,22 @@ def _riders_with_boxes(objects: DataFrame) -> DataFrame:
     ).dropDuplicates(["image_id", "det_idx"])
 
 
-def riders(objects: DataFrame) -> DataFrame:
+def riders(objects: DataFrame, levels: dict | None = None) -> DataFrame:
     """Persons whose box centre lies in some motorcycle box of the image, edges included.
 
     One row per person, however many motorcycles hold its centre.
     """
-    return _riders_with_boxes(objects).select("image_id", "det_idx", "conf")
+    levels = levels if levels is not None else object_levels(objects)
+    return _riders_with_boxes(objects, levels).select("image_id", "det_idx", "conf")
 
 
-def riders_per_motorcycle(objects: DataFrame) -> DataFrame:
+def riders_per_motorcycle(objects: DataFrame, levels: dict | None = None) -> DataFrame:
     """Every motorcycle with the number of person centres inside its box (0 if none).
 
     A person counts for every motorcycle that holds its centre.
     """
-    points, motos = _filed_points_and_motorcycles(objects)
+    levels = levels if levels is not None else object_levels(objects)
+    points, motos = _filed_points_and_motorcycles(objects, levels)
     points = points.select(
         F.col("image_id").alias("p_image_id"), F.col("det_idx").alias("p_det_idx"), "cx", "cy",
         "p_level", "p_gx", "p_gy",
@@ -114,7 +122,7 @@ def riders_per_motorcycle(objects: DataFrame) -> DataFrame:
     ).agg(F.count("p_det_idx").alias("n_riders"))
 
 
-def _overlap_pairs(persons: DataFrame, helmets: DataFrame) -> DataFrame:
+def _overlap_pairs(persons: DataFrame, helmets: DataFrame, levels: dict) -> DataFrame:
     """Person-helmet pairs of one image whose boxes intersect with positive area.
 
     The smaller box of a pair (lower level) is filed at every level from its
@@ -135,8 +143,9 @@ def _overlap_pairs(persons: DataFrame, helmets: DataFrame) -> DataFrame:
     h_box = (F.col("h_x1"), F.col("h_y1"), F.col("h_x2"), F.col("h_y2"))
     positive = geo.overlap_area(p_box, h_box) > 0
 
-    # Copies go only to levels where the other side has boxes of its own.
-    p_levels, h_levels = geo.levels_in_use(p, "p_"), geo.levels_in_use(h, "h_")
+    # Copies go only to levels where the other side has boxes of its own
+    # (for a subset of persons, the levels of all persons still cover it).
+    p_levels, h_levels = levels.get("person", []), levels.get("helmet", [])
     # Person no larger than the helmet: person filed upward, helmet at its level.
     small_person = geo.file_boxes_upward(p, "p_", h_levels).join(
         geo.file_boxes(h, "h_"),
@@ -159,16 +168,20 @@ def _overlap_pairs(persons: DataFrame, helmets: DataFrame) -> DataFrame:
     return small_person.select(*out_cols).unionByName(small_helmet.select(*out_cols))
 
 
-def box_overlaps(objects: DataFrame) -> DataFrame:
+def box_overlaps(objects: DataFrame, levels: dict | None = None) -> DataFrame:
     """Every intersecting person-helmet pair of an image: overlap area and its
     ratio to the person's area (at least 1 pixel)."""
-    return _overlap_pairs(kind_rows(objects, "person"), kind_rows(objects, "helmet"))
+    levels = levels if levels is not None else object_levels(objects)
+    return _overlap_pairs(kind_rows(objects, "person"), kind_rows(objects, "helmet"), levels)
 
 
-def unhelmeted_riders(objects: DataFrame, min_ratio: float = MIN_HELMET_RATIO) -> DataFrame:
+def unhelmeted_riders(
+    objects: DataFrame, min_ratio: float = MIN_HELMET_RATIO, levels: dict | None = None
+) -> DataFrame:
     """Riders that no helmet covers by more than `min_ratio` of the rider's box."""
-    rider_boxes = _riders_with_boxes(objects)
-    covered = _overlap_pairs(rider_boxes, kind_rows(objects, "helmet")).filter(
+    levels = levels if levels is not None else object_levels(objects)
+    rider_boxes = _riders_with_boxes(objects, levels)
+    covered = _overlap_pairs(rider_boxes, kind_rows(objects, "helmet"), levels).filter(
         F.col("ratio") > F.lit(float(min_ratio))
     )
     return rider_boxes.select("image_id", "det_idx", "conf").join(

@@ -20,14 +20,14 @@ def object_table(detections: DataFrame, class_names: DataFrame, threshold: float
 
 
 def materialized_objects(objects: DataFrame) -> DataFrame:
-    """The object table computed once and saved to the checkpoint folder.
+    """The object table with each object's kind, computed once and saved.
 
     Every rule reads the object table several times (persons, helmets,
     motorcycles, lights, vehicles); saving it once cuts the lineage, so the
     detections are scanned and de-duplicated once instead of once per use,
     and a lost executor never forces that work again.
     """
-    return checkpointed(objects)
+    return checkpointed(det.with_kind(objects))
 
 
 def to_detected_log(violations: DataFrame) -> DataFrame:
