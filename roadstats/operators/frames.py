@@ -170,6 +170,28 @@ def red_lights(colors: DataFrame) -> DataFrame:
     return colors.filter(_is_red(F.col("r"), F.col("g"), F.col("b")))
 
 
+def first_red_from_colors(objects: DataFrame, colors: DataFrame) -> DataFrame:
+    """Per image, the first red light, from colours sampled when the objects were detected.
+
+    `colors` holds image_id, det_idx, r, g, b per detection; only small rows
+    are joined, and no pixels are read.
+    """
+    lights = kind_rows(objects, "light").select("image_id", "det_idx", "x1", "y1", "x2", "y2")
+    reds = lights.join(colors.select("image_id", "det_idx", "r", "g", "b"), ["image_id", "det_idx"]).filter(
+        _is_red(F.col("r"), F.col("g"), F.col("b"))
+    )
+    first = reds.groupBy("image_id").agg(F.min(F.struct("det_idx", "x1", "y1", "x2", "y2")).alias("_first"))
+    return first.select(
+        "image_id",
+        "_first.det_idx",
+        "_first.x1",
+        "_first.y1",
+        "_first.x2",
+        "_first.y2",
+        geo.center_x(F.col("_first.y1"), F.col("_first.y2")).alias("light_cy"),
+    )
+
+
 def first_red_light(reds: DataFrame, objects: DataFrame) -> DataFrame:
     """Per image, the red light earliest in detector order, with its unrounded box.
 

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstats import schemas
 from roadstats.operators.frames import frame_is_valid
@@ -38,10 +39,26 @@ def to_rgb(data: bytes, width: int, height: int, channels: int) -> np.ndarray:
     return pixels[:, :, 2::-1]
 
 
-def _detect_batches(make_detector: Callable[[], Detector], threshold: float):
+COLOR_COLUMNS = ["r", "g", "b"]
+COLORED_SCHEMA = T.StructType(
+    schemas.DETECTION_SCHEMA.fields + [T.StructField(c, T.IntegerType()) for c in COLOR_COLUMNS]
+)
+
+
+def _detect_batches(make_detector: Callable[[], Detector], threshold: float, sample_colors: bool):
     # The returned closure refers only to numpy and pandas, so executors can
     # run it without importing this package.
-    columns = list(OUTPUT_COLUMNS)
+    columns = list(OUTPUT_COLUMNS) + (list(COLOR_COLUMNS) if sample_colors else [])
+    types = {"det_idx": "int32", "cls": "int32", "label": "object"}
+    if sample_colors:
+        types.update({c: "int32" for c in COLOR_COLUMNS})
+
+    def centre_color(rgb, x1, y1, x2, y2):
+        # Box rounded half to even, centre truncated toward zero, clamped into the frame.
+        height, width = rgb.shape[0], rgb.shape[1]
+        px = min(max(int((round(x1) + round(x2)) / 2.0), 0), width - 1)
+        py = min(max(int((round(y1) + round(y2)) / 2.0), 0), height - 1)
+        return tuple(int(v) for v in rgb[py, px])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detector = make_detector()
@@ -54,10 +71,10 @@ def _detect_batches(make_detector: Callable[[], Detector], threshold: float):
                 rgb = np.repeat(pixels, 3, axis=2) if channels == 1 else pixels[:, :, 2::-1]
                 kept = [d for d in detector(rgb) if float(d[1]) >= threshold]
                 for idx, (cls, conf, x1, y1, x2, y2) in enumerate(kept):
-                    rows.append((image_id, idx, int(cls), None, float(conf), float(x1), float(y1), float(x2), float(y2)))
-            yield pd.DataFrame(rows, columns=columns).astype(
-                {"det_idx": "int32", "cls": "int32", "label": "object"}
-            )
+                    box = (float(x1), float(y1), float(x2), float(y2))
+                    row = (image_id, idx, int(cls), None, float(conf), *box)
+                    rows.append(row + centre_color(rgb, *box) if sample_colors else row)
+            yield pd.DataFrame(rows, columns=columns).astype(types)
 
     return run
 
@@ -66,13 +83,18 @@ def detect_objects(
     frames: DataFrame,
     make_detector: Callable[[], Detector],
     threshold: float = schemas.DETECTION_THRESHOLD,
+    sample_colors: bool = False,
 ) -> DataFrame:
     """Detections at or above `threshold` for every valid frame, in detector order.
 
     Labels are left null; `name_detections` fills them from the class map.
+    With `sample_colors`, each row also carries r, g, b of the pixel at its
+    rounded box centre, read while the frame's pixels are already in memory,
+    so the red-light rule never has to read the frames again.
     """
     valid = frames.filter(frame_is_valid()).select("image_id", "width", "height", "nChannels", "data")
-    return valid.mapInPandas(_detect_batches(make_detector, float(threshold)), schemas.DETECTION_SCHEMA)
+    schema = COLORED_SCHEMA if sample_colors else schemas.DETECTION_SCHEMA
+    return valid.mapInPandas(_detect_batches(make_detector, float(threshold), sample_colors), schema)
 
 
 def explode_detections(per_image: DataFrame, column: str = "detections") -> DataFrame:

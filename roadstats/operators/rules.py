@@ -99,9 +99,13 @@ def all_hits(objects: DataFrame, frames: DataFrame, first: DataFrame | None = No
     )
 
 
-def detect_violations(objects: DataFrame, frames: DataFrame) -> DataFrame:
-    """Rows of all three rules, each stamped; one image's rows depend on that image alone."""
-    return stamp(all_hits(objects, frames), frames)
+def detect_violations(objects: DataFrame, frames: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Rows of all three rules, each stamped; one image's rows depend on that image alone.
+
+    `first` (each image's first red light) may be passed in when it was
+    found without reading the frames, as when colours come with the detections.
+    """
+    return stamp(all_hits(objects, frames, first), frames)
 
 
 def violation_annotations(objects: DataFrame, frames: DataFrame) -> DataFrame:

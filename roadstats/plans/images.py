@@ -9,6 +9,7 @@ from roadstats import schemas
 from roadstats.functions.parsing import iso_text
 from roadstats.operators import detections as det
 from roadstats.operators.inference import detect_objects
+from roadstats.operators import frames as fr
 from roadstats.operators import rules
 from roadstats.sinks.files import append_rows
 from roadstats.workspace import checkpointed
@@ -56,13 +57,15 @@ def frames_to_violations(
 ) -> DataFrame:
     """Camera frames to stored-table rows: run the model, then the three rules.
 
-    The model's detections are saved once (checkpointed) before the rules
-    read them, so inference runs exactly once per frame however many times
-    the rules look at the objects.
+    The model's detections, with the colour at each box centre sampled in the
+    same task, are saved once (checkpointed) before the rules read them, so
+    inference runs exactly once per frame and the pixels are read once.
     """
-    detections = detect_objects(frames, make_detector, threshold)
-    objects = materialized_objects(object_table(detections, class_names, threshold))
-    return to_detected_log(rules.detect_violations(objects, frames))
+    detections = checkpointed(detect_objects(frames, make_detector, threshold, sample_colors=True))
+    objects = materialized_objects(object_table(detections.select(*schemas.DETECTION_COLUMNS), class_names, threshold))
+    # Light colours were read by the model's task; the pixels are not read again.
+    first = checkpointed(fr.first_red_from_colors(objects, detections))
+    return to_detected_log(rules.detect_violations(objects, frames, first))
 
 
 def append_detected_violations(batch: DataFrame, table_path: str) -> bool:

@@ -58,3 +58,33 @@ def test_frames_to_violations_runs_model_then_rules(spark):
     assert [(r.Violation_Type, r.Location, r.Timestamp, r.Severity) for r in rows] == [
         ("No Helmet", "Intersection_9", "2024-03-01T08:00:00.250000", 3)
     ]
+
+
+def test_colours_sampled_with_the_model_match_reading_the_frames(spark):
+    from roadstats.operators.inference import detect_objects
+    from roadstats.plans.images import frames_to_violations, images_to_violations
+
+    width = height = 20
+    data = bytearray(bytes([40, 30, 30]) * (width * height))
+    off = (6 * width + 6) * 3
+    data[off:off + 3] = bytes([10, 10, 200])  # a made-up red lamp, stored blue-green-red
+    frames = spark.createDataFrame(
+        [("cam/r.png", "Intersection_3", dt.datetime(2024, 3, 2, 9, 0), width, height, 3, bytes(data))],
+        schemas.FRAME_SCHEMA,
+    )
+    names = spark.createDataFrame([(6, "traffic light"), (2, "car")], schemas.CLASS_NAME_SCHEMA)
+
+    def make_detector():
+        def detect(rgb):
+            return [(6, 0.9, 4.0, 4.0, 8.0, 8.0), (2, 0.8, 0.0, 10.0, 5.0, 30.0), (2, 0.7, 10.0, 0.0, 15.0, 5.5)]
+
+        return detect
+
+    colored = detect_objects(frames, make_detector, sample_colors=True).orderBy("det_idx").collect()
+    assert (colored[0].r, colored[0].g, colored[0].b) == (200, 10, 10)
+    in_task = sorted(tuple(r) for r in frames_to_violations(frames, make_detector, names).collect())
+    reread = sorted(
+        tuple(r) for r in images_to_violations(frames, detect_objects(frames, make_detector), names).collect()
+    )
+    assert in_task == reread
+    assert [(r[3], r[4]) for r in in_task] == [("Red Light Jumping", "Car")]
