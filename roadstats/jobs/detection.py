@@ -135,6 +135,33 @@ def violations_per_frame_by_location(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+CAMERA_PATTERN = r"^(cam[0-9]+)/"  # image ids start with the camera's folder, camNN/
+
+
+def camera_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and capture date: frames, frames with broken pixels, violations derived.
+
+    The camera is the camNN folder at the start of image_id.
+    """
+    frames = Tables(spark, data_dir).frames()
+    found = detect_violations(spark, data_dir).groupBy("image_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_frame = frames.select(
+        "image_id",
+        F.nullif(F.regexp_extract("image_id", CAMERA_PATTERN, 1), F.lit("")).alias("camera"),
+        F.to_date("captured_at").alias("Date"),
+        fr.frame_is_valid().alias("_valid"),
+    ).join(found, "image_id", "left")
+    return (
+        per_frame.groupBy("camera", "Date")
+        .agg(
+            F.count(F.lit(1)).alias("n_frames"),
+            F.count_if(~F.col("_valid")).alias("n_broken"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_violations"),
+        )
+        .orderBy(F.col("camera").asc_nulls_last(), "Date")
+    )
+
+
 # --- the same results in SQL, for DuckDB over the same tables --------------
 # These pair objects within each image directly, which is plain to read and
 # fine for checking; the jobs above use the grid joins instead.
@@ -336,3 +363,14 @@ SELECT m.image_id, m.det_idx, m.caption_label,
        m.conf, printf('%s %.2f', m.caption_label, m.conf) AS caption
 FROM marked m JOIN kinds k ON k.image_id = m.image_id AND k.det_idx = m.det_idx
 """
+CAMERA_COVERAGE_SQL = DETECTION_RULES_CTE + r"""
+, found AS (SELECT image_id, COUNT(*) AS n FROM violations GROUP BY 1)
+SELECT nullif(regexp_extract(f.image_id, '^(cam[0-9]+)/', 1), '') AS camera, CAST(f.captured_at AS DATE) AS Date,
+       COUNT(*) AS n_frames,
+       COUNT(*) FILTER (WHERE NOT COALESCE(f.data IS NOT NULL AND f.width > 0 AND f.height > 0
+           AND f.nChannels IN (1, 3, 4)
+           AND octet_length(f.data) = CAST(f.width AS BIGINT) * f.height * f.nChannels, FALSE)) AS n_broken,
+       CAST(COALESCE(SUM(found.n), 0) AS BIGINT) AS n_violations
+FROM frames f LEFT JOIN found ON f.image_id = found.image_id
+GROUP BY 1, 2
+"""
