@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.functions.calendar import time_features
 
 TOTAL = "Total_Violations"
 HOURS = list(range(24))
@@ -105,7 +104,3 @@ def location_hour_counts(timed: DataFrame) -> DataFrame:
     return _count(timed.withColumn("Hour", F.hour("Timestamp")), "Location", "Hour").orderBy(
         F.col("Location").asc_nulls_last(), "Hour"
     )
-
-
-def with_time_features(df: DataFrame) -> DataFrame:
-    return time_features(df)

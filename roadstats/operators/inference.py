@@ -31,14 +31,6 @@ Detector = Callable[[np.ndarray], Sequence[Detection]]
 OUTPUT_COLUMNS = schemas.DETECTION_COLUMNS
 
 
-def to_rgb(data: bytes, width: int, height: int, channels: int) -> np.ndarray:
-    """Frame bytes (blue, green, red [, alpha] or grey, row by row) as an RGB array."""
-    pixels = np.frombuffer(data, dtype=np.uint8).reshape(height, width, channels)
-    if channels == 1:
-        return np.repeat(pixels, 3, axis=2)
-    return pixels[:, :, 2::-1]
-
-
 COLOR_COLUMNS = ["r", "g", "b"]
 COLORED_SCHEMA = T.StructType(
     schemas.DETECTION_SCHEMA.fields + [T.StructField(c, T.IntegerType()) for c in COLOR_COLUMNS]
