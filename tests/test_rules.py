@@ -237,3 +237,22 @@ def test_results_do_not_depend_on_other_images(spark):
     assert full == set(keys(spatial.unhelmeted_riders(objects_df(spark, alone))))
     spread = objects_df(spark, rows).repartition(7)
     assert keys(spatial.riders(spread)) == keys(spatial.riders(objects_df(spark, rows)))
+
+
+def test_crowded_single_image_matches_brute_force(spark):
+    # one made-up image holding hundreds of objects of every size
+    rnd = random.Random(11)
+    rows = []
+    for idx in range(600):
+        kind = rnd.choice(["person", "person", "person", "helmet", "motorcycle"])
+        size = rnd.choice([4.0, 20.0, 80.0, 400.0])
+        x1, y1 = round(rnd.uniform(0, 1900) * 4) / 4, round(rnd.uniform(0, 1000) * 4) / 4
+        w, h = round(rnd.uniform(1, size) * 4) / 4, round(rnd.uniform(1, size) * 4) / 4
+        rows.append(("crowd", idx, kind, 0.9, x1, y1, x1 + w, y1 + h))
+    objs = objects_df(spark, rows).repartition(8)
+    riders, overlaps, per_moto = _brute(rows)
+    assert set(keys(spatial.riders(objs))) == riders
+    got = {(r.image_id, r.person_idx, r.helmet_idx) for r in spatial.box_overlaps(objs).collect()}
+    assert got == set(overlaps)
+    got_moto = {(r.image_id, r.det_idx): r.n_riders for r in spatial.riders_per_motorcycle(objs).collect()}
+    assert got_moto == per_moto
