@@ -12,13 +12,13 @@ from roadstats.workspace import run_folder
 def core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six core reports over the combined table, each written to its own folder."""
     stacked = reports.core_report_rows(combined(spark, data_dir))
-    return reports.write_report_set(stacked, run_folder(spark, "core_reports"))
+    return reports.write_report_set(stacked, run_folder(spark, "core_reports"), mode="overwrite")
 
 
 def hotspot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hotspot reports over timed clean rows, each written to its own folder."""
     stacked = reports.hotspot_report_rows(timed_clean(spark, data_dir))
-    return reports.write_report_set(stacked, run_folder(spark, "hotspot_reports"))
+    return reports.write_report_set(stacked, run_folder(spark, "hotspot_reports"), mode="overwrite")
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:

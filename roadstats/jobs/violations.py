@@ -74,14 +74,14 @@ def keep_valid_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the feed, writes the clean table and returns it as read back and verified."""
     out = run_folder(spark, "clean_violations") + "/clean"
-    return write_verified_parquet(clean_feed(spark, data_dir), out)
+    return write_verified_parquet(clean_feed(spark, data_dir), out, mode="overwrite")
 
 
 def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the quarantined feed rows beside the clean table and returns them."""
     folder = run_folder(spark, "clean_violations")
     rejected = cleaning.rejected_feed_rows(Tables(spark, data_dir).violation_feed())
-    return write_verified_parquet(rejected, folder + "/rejected")
+    return write_verified_parquet(rejected, folder + "/rejected", mode="overwrite")
 
 
 def preview_violations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -102,6 +102,7 @@ def hotspot_report_rows(timed: DataFrame, width: int = 3) -> DataFrame:
     return counted.unionByName(hot.select(*STACKED_COLUMNS))
 
 
-def write_report_set(stacked: DataFrame, root: str) -> DataFrame:
-    """Writes each report to `root/report=<name>`, replacing earlier output; returns them."""
-    return write_reports(stacked, root).select(*STACKED_COLUMNS)
+def write_report_set(stacked: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
+    """Writes each report to `root/report=<name>` (with mode="overwrite", replacing
+    earlier output); returns them as read back."""
+    return write_reports(stacked, root, mode=mode).select(*STACKED_COLUMNS)

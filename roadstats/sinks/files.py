@@ -2,7 +2,9 @@
 
 Writes go through Spark's file commit protocol: task output stays in a
 temporary area until the job commits, so a failed or stopped job leaves no
-partial table behind and retried tasks never duplicate rows.
+partial table behind and retried tasks never duplicate rows.  Every writer
+refuses an existing path unless the caller asks for `mode="overwrite"`, so
+nothing the caller did not mean to replace is removed.
 """
 
 from __future__ import annotations
@@ -28,14 +30,18 @@ def _fingerprint(df: DataFrame) -> list[Column]:
 
 
 def write_verified_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Writes `df` as Parquet, reads it back and checks that it holds the same rows.
 
     The written rows are fingerprinted while they are written (an observed
     metric of the write job itself), so the check costs one scan of the new
-    table and never recomputes the input.  Returns the table as read back.
+    table and never recomputes the input.  `mode` is "errorifexists" or
+    "overwrite" (replacing an earlier table); appends would mix old rows into
+    the check.  Returns the table as read back.
     """
+    if mode not in ("errorifexists", "error", "overwrite"):
+        raise ValueError("a verified write creates or replaces a table; use append_rows to add rows")
     observation = Observation("written")
     writer = df.observe(observation, *_fingerprint(df)).write.mode(mode)
     if partition_by:
@@ -51,19 +57,21 @@ def write_verified_parquet(
     return back
 
 
-def write_reports(stacked: DataFrame, root: str, report_col: str = "report") -> DataFrame:
+def write_reports(
+    stacked: DataFrame, root: str, report_col: str = "report", mode: str = "errorifexists"
+) -> DataFrame:
     """Writes a stacked report table with one folder per report, in a single job.
 
     Each report lands in `root/report=<name>`; returns the table as read back.
     """
-    return write_verified_parquet(stacked, root, partition_by=[report_col])
+    return write_verified_parquet(stacked, root, mode=mode, partition_by=[report_col])
 
 
-def export_csv(df: DataFrame, path: str) -> DataFrame:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """UTF-8 CSV with one header line; fields with commas, quotes or line breaks are
     quoted with quotes doubled, null is an empty field.  Returns the rows read back."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -95,11 +103,11 @@ def read_csv_export(spark, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def export_json(df: DataFrame, path: str) -> DataFrame:
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """JSON Lines: one object per row with every column, null members kept,
     ISO timestamps with six fraction digits.  Returns the rows read back."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("ignoreNullFields", False)
         .option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")

@@ -51,7 +51,11 @@ def test_verified_write_round_trips(spark, scratch):
     df = spark.createDataFrame(EXPORT_ROWS, schemas.VIOLATION_SCHEMA)
     back = files.write_verified_parquet(df, os.path.join(scratch, "t"))
     assert _rows(back) == _rows(df)
-    again = files.write_verified_parquet(df.limit(1), os.path.join(scratch, "t"))
+    with pytest.raises(Exception):
+        files.write_verified_parquet(df.limit(1), os.path.join(scratch, "t"))
+    with pytest.raises(ValueError):
+        files.write_verified_parquet(df, os.path.join(scratch, "t"), mode="append")
+    again = files.write_verified_parquet(df.limit(1), os.path.join(scratch, "t"), mode="overwrite")
     assert again.count() == 1  # replaced, not added to
 
 
