@@ -34,3 +34,17 @@ def test_reports_scan_the_feed_once(spark, data_root):
     df = core_report_rows(violations.combined(spark, os.path.join(data_root, "sf0.001")))
     text = _plan(df)
     assert "PythonUDF" not in text
+
+
+def test_rule_plans_never_read_pixels_again(spark, data_root):
+    # Pixels are read once, while the first red lights are found and saved.
+    for job in (detection.detect_violations, detection.violation_annotations, detection.detection_summary):
+        text = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert "data:binary" not in text
+
+
+def test_report_branches_share_one_aggregate(spark, data_root):
+    from roadstats.plans.dashboard import dashboard_tables
+
+    df = dashboard_tables(violations.combined(spark, os.path.join(data_root, "sf0.001")))
+    assert "violation_feed" not in _plan(df)  # branches read the saved aggregate
