@@ -25,17 +25,13 @@ def largest_first(df: DataFrame, key: str, count: str = TOTAL) -> DataFrame:
 
 
 def count_by_hour(features: DataFrame) -> DataFrame:
-    """Rows per Hour (null for untimed rows), by hour."""
-    return _count(features, "Hour").orderBy(F.col("Hour").asc_nulls_last())
+    """Rows per Hour, by hour; untimed rows form a null group, first as Spark sorts nulls."""
+    return _count(features, "Hour").orderBy("Hour")
 
 
 def count_by_weekday(features: DataFrame) -> DataFrame:
-    """Rows per short day name, Sunday first; untimed rows form a null group at the end."""
-    return (
-        _count(features, "DayOfWeek", "DowNum")
-        .orderBy(F.col("DowNum").asc_nulls_last())
-        .drop("DowNum")
-    )
+    """Rows per short day name, Sunday to Saturday; untimed rows form a null group, first."""
+    return _count(features, "DayOfWeek", "DowNum").orderBy("DowNum").drop("DowNum")
 
 
 def count_by_day_name(filtered: DataFrame) -> DataFrame:
@@ -67,7 +63,7 @@ def type_by_hour(features: DataFrame) -> DataFrame:
     )
     return wide.select(
         "Violation_Type", *[F.col(str(h)).cast("bigint").alias(str(h)) for h in HOURS]
-    ).orderBy(F.col("Violation_Type").asc_nulls_last())
+    ).orderBy("Violation_Type")
 
 
 def count_by_hour_window(windowed: DataFrame) -> DataFrame:
@@ -82,9 +78,7 @@ def count_by_day_type(typed: DataFrame) -> DataFrame:
 
 def type_by_hour_window(windowed: DataFrame) -> DataFrame:
     """Rows per (Violation_Type, Hour_Window) pair that has rows, in long form."""
-    return _count(windowed, "Violation_Type", "Hour_Window").orderBy(
-        F.col("Violation_Type").asc_nulls_last(), "Hour_Window"
-    )
+    return _count(windowed, "Violation_Type", "Hour_Window").orderBy("Violation_Type", "Hour_Window")
 
 
 def total_violations(df: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def test_report_counts_add_up(spark, data_root):
     assert sum(r.Total_Violations for r in violations.count_by_hour(spark, root).collect()) == total
     assert sum(r.Total_Violations for r in violations.count_by_location(spark, root).collect()) == total
     hours = violations.count_by_hour(spark, root).collect()
-    assert [r.Hour for r in hours] == sorted(r.Hour for r in hours if r.Hour is not None) + [None]
+    assert [r.Hour for r in hours] == [None] + sorted(r.Hour for r in hours if r.Hour is not None)
     days = [r.DayOfWeek for r in violations.count_by_weekday(spark, root).collect()]
-    assert days == ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat", None]
+    assert days == [None, "Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
     wide = violations.type_by_hour(spark, root).collect()
     timed = violations.combined(spark, root).filter(F.col("Timestamp").isNotNull()).count()
     assert sum(sum(r[str(h)] for h in range(24)) for r in wide) == timed
