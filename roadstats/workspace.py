@@ -39,12 +39,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/roadstats/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """`df` computed now and saved to the shared checkpoint folder.
+def checkpointed(df, name: str = "saved"):
+    """`df` computed now and saved as a Parquet table in the shared folder.
 
     Used where one result feeds several branches of a plan: the branches then
-    read the saved rows instead of each recomputing them, and the saved rows
-    survive the loss of the executors that computed them.
+    read the saved table (only the columns each needs) instead of each
+    recomputing it, the lineage is cut, and the saved rows survive the loss of
+    the executors that computed them.  Parquet keeps a large intermediate
+    table compact, unlike row-serialised checkpoint files.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
