@@ -16,6 +16,12 @@ from roadstats.operators import cleaning
 from roadstats.streaming.batches import write_batch
 
 
+def hour_start(ts: F.Column) -> F.Column:
+    """The zone-free timestamp truncated to its hour, built from its own fields so the
+    session time zone never enters (date_trunc would pass through it)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.RAW_FEED_SCHEMA)
     if max_files_per_trigger:
@@ -66,9 +72,9 @@ def stream_hourly_location_counts(
             cleaning.ingest_violation_feed(read_feed_stream(spark, landing, max_files_per_trigger))
         )
     )
-    counts = timed.groupBy(
-        "Location", F.date_trunc("hour", F.col("Timestamp")).alias("hour_start")
-    ).agg(F.count(F.lit(1)).alias("Total_Violations"))
+    counts = timed.groupBy("Location", hour_start(F.col("Timestamp")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("Total_Violations")
+    )
     query = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

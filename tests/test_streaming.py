@@ -67,3 +67,15 @@ def test_detection_stream_checks_each_image_once(spark, scratch):
     detection_stream.stream_detect_violations(spark, landing + "/*", frames, names, table, ckpt)
     rows = detection_stream.read_detected_stream_table(spark, table).collect()
     assert [(r.Violation_Type, r.Location) for r in rows] == [("No Helmet", "L")]
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York; a zone-free value keeps it anyway
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 15),)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(feed_stream.hour_start(F.col("t")).alias("h")).first().h
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2024, 3, 10, 2, 0, 0)
