@@ -18,6 +18,9 @@ from roadstats.sinks.files import write_verified_parquet
 from roadstats.sources.tables import Tables
 from roadstats.workspace import run_folder
 
+# The six columns of the feed as the source CSV declares them.
+RAW_SIX = ["Violation_ID", "Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity"]
+
 # --- building blocks -------------------------------------------------------
 
 
@@ -254,8 +257,6 @@ def geo_density(spark: SparkSession, data_dir: str, cell: float = 0.01) -> DataF
     return explore.geo_density(rows, cell)
 
 
-RAW_SIX = ["Violation_ID", "Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity"]
-
 
 # --- the same results in SQL, for DuckDB over the same tables --------------
 
