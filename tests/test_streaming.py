@@ -79,3 +79,20 @@ def test_hour_start_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2024, 3, 10, 2, 0, 0)
+
+
+def test_clean_stream_does_not_depend_on_batch_split(spark, scratch, data_root):
+    from roadstats.jobs import violations
+    from roadstats.sources.tables import Tables
+
+    root = os.path.join(data_root, "odd")
+    feed = Tables(spark, root).violation_feed()
+    expected = _multiset(violations.clean_feed(spark, root))
+    for parts in (1, 4):
+        work = os.path.join(scratch, f"split{parts}")
+        landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "clean", "ckpt"))
+        chunk = F.pmod(F.xxhash64("Violation_ID", "received_at", "source_file"), F.lit(parts))
+        for i in range(parts):
+            feed.filter(chunk == i).write.parquet(os.path.join(landing, f"part{i}"))
+        feed_stream.stream_clean_violations(spark, landing + "/*", table, ckpt, max_files_per_trigger=1)
+        assert _multiset(spark.read.parquet(table)) == expected
