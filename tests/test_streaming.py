@@ -96,3 +96,22 @@ def test_clean_stream_does_not_depend_on_batch_split(spark, scratch, data_root):
             feed.filter(chunk == i).write.parquet(os.path.join(landing, f"part{i}"))
         feed_stream.stream_clean_violations(spark, landing + "/*", table, ckpt, max_files_per_trigger=1)
         assert _multiset(spark.read.parquet(table)) == expected
+
+
+def test_detection_stream_does_not_depend_on_batch_split(spark, scratch, data_root):
+    from roadstats.jobs import detection
+    from roadstats.sources.tables import Tables
+
+    root = os.path.join(data_root, "odd")
+    tables = Tables(spark, root)
+    expected = _multiset(detection.images_to_violations(spark, root))
+    for parts in (1, 3):
+        work = os.path.join(scratch, f"split{parts}")
+        landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "detected", "ckpt"))
+        chunk = F.pmod(F.xxhash64("image_id"), F.lit(parts))  # whole images per file
+        for i in range(parts):
+            tables.detections().filter(chunk == i).write.parquet(os.path.join(landing, f"part{i}"))
+        detection_stream.stream_detect_violations(
+            spark, landing + "/*", tables.frames(), tables.class_names(), table, ckpt, max_files_per_trigger=1
+        )
+        assert _multiset(detection_stream.read_detected_stream_table(spark, table)) == expected
