@@ -115,3 +115,25 @@ def test_detection_stream_does_not_depend_on_batch_split(spark, scratch, data_ro
             spark, landing + "/*", tables.frames(), tables.class_names(), table, ckpt, max_files_per_trigger=1
         )
         assert _multiset(detection_stream.read_detected_stream_table(spark, table)) == expected
+
+
+def test_hourly_counts_do_not_depend_on_batch_split(spark, scratch, data_root):
+    from roadstats.jobs import violations
+    from roadstats.sources.tables import Tables
+
+    root = os.path.join(data_root, "odd")
+    feed = Tables(spark, root).violation_feed()
+    timed = violations.timed_clean(spark, root)
+    expected = _multiset(
+        timed.groupBy("Location", feed_stream.hour_start(F.col("Timestamp")).alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("Total_Violations")
+        )
+    )
+    for parts in (1, 3):
+        work = os.path.join(scratch, f"split{parts}")
+        landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "counts", "ckpt"))
+        chunk = F.pmod(F.xxhash64("Violation_ID", "received_at", "source_file"), F.lit(parts))
+        for i in range(parts):
+            feed.filter(chunk == i).write.parquet(os.path.join(landing, f"part{i}"))
+        feed_stream.stream_hourly_location_counts(spark, landing + "/*", table, ckpt, max_files_per_trigger=1)
+        assert _multiset(feed_stream.read_hourly_location_counts(spark, table)) == expected
