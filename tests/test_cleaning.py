@@ -85,3 +85,13 @@ def test_filters_bounds_are_inclusive(spark):
     assert sorted(r.Violation_Type for r in filters.filter_by_severity(df).collect()) == ["a", "b", "c", "d"]
     assert filters.filter_by_severity(df, 4, 2).count() == 0
     assert sorted(r.Violation_Type for r in filters.filter_by_date(df).collect()) == ["a", "b", "c", "e"]
+
+
+def test_typed_detected_timestamps_pass_unchanged(spark):
+    import datetime as dt
+
+    moment = dt.datetime(2024, 3, 1, 4, 14, 8, 803754)
+    ntz = spark.createDataFrame([("a", moment)], "Violation_ID string, Timestamp timestamp_ntz")
+    assert combine.conform_detected(ntz).first().Timestamp == moment
+    ltz = ntz.select("Violation_ID", F.col("Timestamp").cast("timestamp").alias("Timestamp"))
+    assert combine.conform_detected(ltz).first().Timestamp == moment
