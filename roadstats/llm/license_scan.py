@@ -2,10 +2,12 @@
 
 Overlapping windows of a text are sketched by the smallest hashes of their
 shingles, and each of these is a band of one: a window and a notice that share any
-are compared.  Windows are cut to the notices' lengths.  A notice of t shingles
-lies whole in some window of under 3t, so their similarity is over a third, and
-with 16 bands they miss each other in under two cases of a thousand.  A match is
-then verified by the share of the notice's shingles that the window holds.
+are compared.  Windows are cut to the notices' lengths.  For notices of up to eight
+shingles they have no more shingles than there are bands, so nothing is missed.  A
+longer notice of t shingles lies whole in some window of under 3t, so their
+similarity is over a third, and with 16 bands they miss each other in under two
+cases of a thousand.  A match is then verified by the share of the notice's
+shingles that the window holds.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5  # words
 BANDS = 16
+LEAST_WINDOW = 8  # shingles; with the stride, a window of this size has 11
 CONTAINED = 0.8
 MAX_NOTICES = 10_000
 
@@ -56,12 +59,12 @@ def _stride(size: int) -> int:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """The notices with their words, and the size of window that fits each: the next power of two of its shingles."""
+    """The notices with their words, and the size of window that fits each: the next power of two of its shingles, from 8 on."""
     if not notices or len(notices) > MAX_NOTICES:
         raise ValueError(f"between 1 and {MAX_NOTICES} notices are needed, not {len(notices)}")
     table = spark.createDataFrame(notices, "license string, notice string").withColumn("notice_words", _words(F.col("notice"))).coalesce(1)
-    sized = table.withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice_words") - (SHINGLE - 1)))).cast("int"))
-    return sized.where(F.size("notice_words") >= SHINGLE)
+    shingles = F.greatest(F.size("notice_words") - (SHINGLE - 1), F.lit(LEAST_WINDOW))
+    return table.where(F.size("notice_words") >= SHINGLE).withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(shingles))).cast("int"))
 
 
 def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = None, contained: float = CONTAINED) -> DataFrame:
