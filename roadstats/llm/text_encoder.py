@@ -19,8 +19,14 @@ import numpy as np
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 WORDS = re.compile(r"[^ \t\n\r\f\v]+")
 
+# Texts in Latin-1 are cut finer, just where these tokenizers cut them, which leaves
+# fewer distinct pieces.  Letters, numbers and white space of Latin-1:
+L, N, S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+LATIN_WITH_SPACES = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+")
+LATIN_WORDS = re.compile(f"'(?:[stmd]|re|ve|ll)|[{L}]+|[{N}]|[^{S}{L}{N}]+")
+
 # The memory grows to this many characters of distinct words, then starts afresh.
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 8_000_000
 GROUP_CHARS = 1_000_000
 
 
@@ -42,17 +48,28 @@ class TextEncoder:
         self.split = self._splitter(spec)
 
     @staticmethod
-    def _splitter(spec: dict):
+    def _is_latin(text: str) -> bool:
+        """Whether all characters are Latin-1, and no special token (they all hold one of these signs) can be inside."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return False
+        return "<" not in text and "[" not in text
+
+    def _splitter(self, spec: dict):
         """How texts may be cut for this tokenizer; whole texts where no rule is known."""
         for token in spec.get("added_tokens") or []:
-            if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"]):
+            if token["lstrip"] or token["rstrip"] or token["single_word"] or not re.fullmatch(r"[<\[]\S+", token["content"]):
                 return lambda text: [text]
-        if spec["model"].get("end_of_word_suffix"):
-            return WORDS.findall  # white space only separates words
+        is_latin = self._is_latin
+        if spec["model"].get("end_of_word_suffix"):  # white space only separates words, and case is dropped
+            return lambda text: LATIN_WORDS.findall(text.lower()) if is_latin(text) else WORDS.findall(text)
         before = spec.get("pre_tokenizer") or {}
         if spec.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space"):
 
             def with_spaces(text: str) -> list[str]:
+                if is_latin(text):
+                    return LATIN_WITH_SPACES.findall(text)
                 first, *rest = BETWEEN_WORDS.split(text)
                 return [first, *[" " + x for x in rest]]
 
