@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ("violations", "reports", "exports", "detection", "quality")
+JOB_MODULES = ("violations", "reports", "exports", "detection", "quality", "refresh")
 
 
 def available_jobs() -> dict:

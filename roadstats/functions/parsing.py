@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feed event time: date, one space, time, optional fraction of 1 to 6 digits.
-FEED_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+FEED_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Stored detected time: as above, but the separator may also be 'T'.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Integer text: ASCII digits, optionally led by a minus sign.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _gated_timestamp(text: Column, pattern: str) -> Column:
@@ -42,6 +42,15 @@ def parse_severity(text: Column) -> Column:
 
 def iso_text(ts: Column) -> Column:
     """Zone-free timestamp as ISO text, with '.ffffff' only when microseconds are not 0."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(fraction == "000000", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    # The plain text of a zone-free timestamp holds its own fields; formatting by pattern
+    # would pass through the session's time zone.
+    text = ts.cast("string")
+    whole = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.when(F.length(text) <= 19, whole).otherwise(F.concat(whole, F.lit("."), fraction))
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a zone-free timestamp by its own clock, so that differences are exact in any session."""
+    seconds = (F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("long")) + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return (seconds * 1_000_000 + F.extract(F.lit("SECONDS"), ts) * 1_000_000).cast("long")

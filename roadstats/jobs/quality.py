@@ -21,6 +21,16 @@ def location_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.location_type_mix(combined(spark, data_dir))
 
 
+def current_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resent and repeated feed rows folded into one current record per violation."""
+    return feed_quality.current_violations(Tables(spark, data_dir).violation_feed())
+
+
+def location_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a location mapped to one site."""
+    return feed_quality.location_spellings(combined(spark, data_dir))
+
+
 # --- the same results in SQL, for DuckDB over the same tables --------------
 
 RESENT_VIOLATIONS_SQL = """

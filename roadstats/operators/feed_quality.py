@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstats.functions.parsing import parse_feed_timestamp
+from roadstats import schemas
+from roadstats.functions.parsing import parse_feed_timestamp, wall_clock_micros
+from roadstats.operators import cleaning
 
 MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_HOURS = 24
@@ -36,7 +38,7 @@ def late_arrivals_by_day(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOUR
     received more than `late_after_hours` after their event time, and the
     longest delay in hours."""
     event = parse_feed_timestamp(F.col("Timestamp"))
-    delay = F.expr("timestampdiff(MICROSECOND, _event, received_at)")
+    delay = wall_clock_micros(F.col("received_at").cast("timestamp_ntz")) - wall_clock_micros(F.col("_event"))
     return (
         raw.withColumn("_event", event)
         .withColumn("_delay", delay)
@@ -62,3 +64,26 @@ def location_type_mix(combined: DataFrame) -> DataFrame:
     return counts.withColumn(
         "Share", F.col("Count") / F.sum("Count").over(per_location)
     ).orderBy(F.col("Location").asc_nulls_last(), F.col("Count").desc(), "Violation_Type")
+
+
+def current_violations(raw: DataFrame) -> DataFrame:
+    """One cleaned row for each Violation_ID: the feed row that arrived last.
+
+    Of rows that arrived together the greatest by their other cells is taken, so
+    the feed's order and repeated rows don't matter.  The row is taken whole and
+    cleaned afterwards: a violation whose last row has no valid type is left out.
+    """
+    cells = ["Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity", "Latitude", "Longitude", "source_file"]
+    latest = raw.groupBy("Violation_ID").agg(F.max(F.struct("received_at", *cells)).alias("row")).select("Violation_ID", "row.*")
+    typed = cleaning.ingest_violation_feed(latest)
+    return cleaning.keep_valid_types(cleaning.parse_timestamps(cleaning.fill_defaults(typed))).select(*schemas.VIOLATION_COLUMNS, "received_at")
+
+
+def location_spellings(combined: DataFrame) -> DataFrame:
+    """Each spelling of a location with its site: the most used of the spellings that
+    differ only in the case of A to Z and in blanks at either end."""
+    counts = combined.where(F.col("Location").isNotNull()).groupBy("Location").agg(F.count("*").alias("n_rows"))
+    bare = F.regexp_replace("Location", r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    keyed = counts.withColumn("key", F.translate(bare, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    sites = keyed.groupBy("key").agg(F.min(F.struct((-F.col("n_rows")).alias("less"), "Location")).alias("first"), F.sum("n_rows").alias("site_rows"))
+    return keyed.join(sites, "key").select("Location", F.col("first.Location").alias("site"), "n_rows", "site_rows")

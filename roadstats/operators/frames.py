@@ -1,7 +1,7 @@
 """Frame checks, traffic-light colour sampling and the red-light geometry.
 
-Pixel bytes are the bulk of the frames table, so they never enter a shuffle:
-the light boxes (a few small rows per image) are brought to the frames instead.
+Pixel bytes are the bulk of the frames table, so frames are cut to the columns the
+colours need before they meet the light boxes (a few small rows per image).
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from roadstats.operators.detections import kind_rows
 RED_MIN = 120  # a red light's red channel must exceed this
 RED_MARGIN = 30  # ... and exceed green and blue by more than this
 
-# Light boxes joined to frames without a shuffle of the frames, up to this many.
-BROADCAST_LIGHT_ROWS = 2_000_000
-
 
 def frame_is_valid() -> Column:
     w, h, c = (F.col(n).cast("bigint") for n in ("width", "height", "nChannels"))
@@ -65,22 +62,14 @@ def _lights_to_sample(objects: DataFrame) -> DataFrame:
     )
 
 
-def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _sampled_lights(lights: DataFrame, frames: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _sampled_lights(lights: DataFrame, frames: DataFrame) -> DataFrame:
     """Lights whose frame exists, with the clamped centre and its colour (null if broken).
 
-    When the light rows are few enough (a counted bound) they are broadcast
-    and the frames are read in place, never shuffled; beyond that bound both
-    sides are shuffled on image_id, the frames cut to the needed columns.
+    One join on image_id; Spark brings the smaller side to the larger or shuffles
+    both, by their measured sizes.
     """
     pixels = frames.select("image_id", "width", "height", "nChannels", "data")
-    if _fits_broadcast(lights, max_broadcast_rows):
-        hits = pixels.join(F.broadcast(lights), "image_id")
-    else:
-        hits = pixels.join(lights, "image_id")
+    hits = pixels.join(lights, "image_id")
     sized = hits.withColumns(
         {
             "_valid": frame_is_valid(),
@@ -109,18 +98,15 @@ def _sampled_lights(lights: DataFrame, frames: DataFrame, max_broadcast_rows: in
     )
 
 
-def sample_box_colors(
-    objects: DataFrame, frames: DataFrame, max_broadcast_rows: int = BROADCAST_LIGHT_ROWS
-) -> DataFrame:
+def sample_box_colors(objects: DataFrame, frames: DataFrame) -> DataFrame:
     """RGB of the frame pixel at each traffic light's rounded box centre.
 
     The centre is truncated toward zero and clamped into the frame; frames
     store blue, green, red (then alpha) bytes, or one grey byte.  A missing or
-    broken frame gives null colours.  Pixel bytes are never shuffled while the
-    light rows stay under `max_broadcast_rows`.
+    broken frame gives null colours.
     """
     lights = _lights_to_sample(objects)
-    sampled = _sampled_lights(lights, frames, max_broadcast_rows).select(
+    sampled = _sampled_lights(lights, frames).select(
         "image_id", "det_idx", "_cpx", "_cpy", "r", "g", "b"
     )
     # Lights whose frame is missing keep their unclamped centre and no colour.
@@ -139,9 +125,7 @@ def _is_red(r: Column, g: Column, b: Column) -> Column:
     return (r > RED_MIN) & (r > g + RED_MARGIN) & (r > b + RED_MARGIN)
 
 
-def first_red_lights(
-    objects: DataFrame, frames: DataFrame, max_broadcast_rows: int = BROADCAST_LIGHT_ROWS
-) -> DataFrame:
+def first_red_lights(objects: DataFrame, frames: DataFrame) -> DataFrame:
     """Per image, the red light earliest in detector order, straight from the frames.
 
     A light whose frame is missing or broken is never red, so only lights
@@ -149,7 +133,7 @@ def first_red_lights(
     (det_idx, box), so each task sends one candidate per image to the
     shuffle and the box comes with it.
     """
-    sampled = _sampled_lights(_lights_to_sample(objects), frames, max_broadcast_rows)
+    sampled = _sampled_lights(_lights_to_sample(objects), frames)
     reds = sampled.filter(_is_red(F.col("r"), F.col("g"), F.col("b")))
     first = reds.groupBy("image_id").agg(
         F.min(F.struct("det_idx", "x1", "y1", "x2", "y2")).alias("_first")
@@ -192,19 +176,6 @@ def first_red_from_colors(objects: DataFrame, colors: DataFrame) -> DataFrame:
     )
 
 
-def first_red_light(reds: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per image, the red light earliest in detector order, with its unrounded box.
-
-    A grouped minimum, so each task sends one candidate per image to the shuffle.
-    """
-    boxes = objects.select("image_id", "det_idx", "x1", "y1", "x2", "y2")
-    first = reds.groupBy("image_id").agg(F.min("det_idx").alias("det_idx"))
-    return first.join(boxes, ["image_id", "det_idx"]).select(
-        "image_id", "det_idx", "x1", "y1", "x2", "y2",
-        geo.center_x(F.col("y1"), F.col("y2")).alias("light_cy"),
-    )
-
-
 def vehicles_past_light(objects: DataFrame, first_red: DataFrame) -> DataFrame:
     """Motorcycles and cars whose bottom edge lies strictly below the first red light's centre."""
     vehicles = kind_rows(objects, "motorcycle").unionByName(kind_rows(objects, "car"))

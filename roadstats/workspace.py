@@ -52,3 +52,21 @@ def checkpointed(df, name: str = "saved"):
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def new_version(folder: str) -> str:
+    """A subfolder of `folder` for one complete run; later versions sort after earlier ones."""
+    return f"{folder.rstrip('/')}/version={time.time_ns():020d}"
+
+
+def latest_version(spark: SparkSession, folder: str, last_table: str) -> str | None:
+    """The newest version in which `last_table`, the one a run writes last, is complete.
+
+    Readers of a versioned folder so see either all of a run or none of it, and
+    a new run replaces the one before without deleting anything.
+    """
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/version=*/{last_table}/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    done = sorted(f.getPath().getParent().getParent().toString() for f in found)
+    return done[-1] if done else None

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from roadstats.functions.parsing import iso_text, parse_feed_timestamp, parse_iso_timestamp, parse_severity
+from roadstats.functions.parsing import iso_text, parse_feed_timestamp, parse_iso_timestamp, parse_severity, wall_clock_micros
 
 
 def _one_col(spark, values, fn, kind="string"):
@@ -49,3 +49,21 @@ def test_iso_text_drops_zero_fraction(spark):
         "2024-03-01T04:14:08.803754",
         "2024-03-01T04:14:08",
     ]
+
+
+def test_a_final_line_break_is_not_part_of_the_layout(spark):
+    assert _one_col(spark, ["2024-03-01 00:34:54\n"], parse_feed_timestamp) == [None]
+    assert _one_col(spark, ["2024-03-01T00:34:54\n"], parse_iso_timestamp) == [None]
+    assert _one_col(spark, ["3\n", "3"], parse_severity) == [None, 3]
+
+
+def test_wall_clock_values_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    gap = dt.datetime(2024, 3, 10, 2, 30, 15)  # does not exist in New York
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _one_col(spark, [gap, gap.replace(microsecond=500)], iso_text, "timestamp_ntz") == ["2024-03-10T02:30:15", "2024-03-10T02:30:15.000500"]
+        event, arrival = _one_col(spark, [gap, dt.datetime(2024, 3, 11, 3, 0, 15, 7)], wall_clock_micros, "timestamp_ntz")
+        assert arrival - event == 24.5 * 3_600_000_000 + 7
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -137,11 +137,15 @@ def test_bgra_frames_and_clamping(spark):
     assert (row.px, row.py, row.r, row.g, row.b) == (19, 0, 7, 6, 5)
 
 
-def test_colour_sampling_without_broadcast_matches(spark):
+def test_colour_sampling_is_the_same_with_and_without_broadcast_joins(spark):
     objs, frames = _light_scene(spark, (10, 10, 200))
-    small = keys(fr.sample_box_colors(objs, frames), "det_idx", "r", "g", "b")
-    large = keys(fr.sample_box_colors(objs, frames, max_broadcast_rows=0), "det_idx", "r", "g", "b")
-    assert small == large
+    broadcast = keys(fr.sample_box_colors(objs, frames), "det_idx", "r", "g", "b")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert keys(fr.sample_box_colors(objs, frames), "det_idx", "r", "g", "b") == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_stamps_are_stable_and_location_from_frame(spark):
