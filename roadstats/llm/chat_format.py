@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 BUDGET = 2048  # tokens in a window
 HISTORY = 256  # of them, at most so many for repeated turns
-TURN_TOKENS = 4  # what the marks around a turn cost
+TURN_TOKENS = 8  # what the marks around a turn cost
 # Words, digits and other signs: an estimate that needs no vocabulary.
 TOKEN = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]"
 END = "</turn>\n"
