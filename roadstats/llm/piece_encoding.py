@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space, and is put in front of every text
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-REMEMBERED = 400_000  # words, and pairs of pieces, until either memory starts afresh
+REMEMBERED = 250_000  # words, and pairs of pieces, until either memory starts afresh
 GROUP_CHARS = 1_000_000
 
 
@@ -141,7 +141,8 @@ def decode_pieces(ids: Column, model: str) -> Column:
     def decode(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(model)
         for batch in pieces:
-            yield pa.array([None if x is None else encoder.decode(x) for x in batch.to_pylist()], pa.string())
+            # One document's ids at a time become Python numbers; a batch of them would fill the memory.
+            yield pa.array([encoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch], pa.string())
 
     return decode(ids)
 
