@@ -11,17 +11,21 @@ piece may follow another exactly if merging the two pieces' text gives just them
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space, and is put in front of every text
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+# No piece joins letters with other signs, so a word may be cut there: fewer distinct words remain.
+OTHER = r"\W\d_²"
+WORD = re.compile(f"{MARK}*(?:[^{OTHER}]+|(?:(?!{MARK})[{OTHER}])+)|{MARK}+")
 REMEMBERED = 250_000  # words, and pairs of pieces, until either memory starts afresh
 GROUP_CHARS = 1_000_000
 
@@ -31,66 +35,83 @@ class PieceEncoder:
         from sentencepiece import SentencePieceProcessor
 
         self.model = m = SentencePieceProcessor(model_file=path)
-        ids = range(m.get_piece_size())
+        self.size = m.get_piece_size()
+        ids = range(self.size)
         plain = [i for i in ids if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         self.ids = {m.id_to_piece(i): i for i in plain}
         self.score = {m.id_to_piece(i): m.get_score(i) for i in plain}
-        if any(s != round(s) for s in self.score.values()) or any(re.search(f"[^{MARK}]{MARK}", p) for p in self.ids):
+        if any(s != round(s) for s in self.score.values()) or any(len(WORD.findall(p)) > 1 for p in self.ids):
             raise ValueError(f"{path} is not a byte-pair model whose pieces lie within words")
         self.bytes = {bytes([int(m.id_to_piece(i)[3:5], 16)]): i for i in ids if m.is_byte(i)}
         self.unknown = m.unk_id()
-        self.longest = max(map(len, self.ids))
+        # Every ending of a piece, with the piece's id where it is a whole one.
+        self.endings = dict.fromkeys((p[i:] for p in self.ids for i in range(1, len(p))), -1) | self.ids
         spelled = {i: b for b, i in self.bytes.items()} | {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()}
         self.spelling = [spelled.get(i, b" \xe2\x81\x87 " if i == self.unknown else b"") for i in ids]
-        self.fits: dict[tuple[str, str], bool] = {}
+        # The number after the last id stands for what no piece merges with: a word's start, or a character without a piece.
+        self.pieces = [m.id_to_piece(i) for i in ids] + [""]
+        self.coded = [i.to_bytes(4, "little") for i in ids]
+        self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
         """What the merges make of a short text: always the best-scored pair first, the leftmost of equals."""
         parts = list(text)
         while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: self.score.get(parts[i] + parts[i + 1], -np.inf))
-            if parts[best] + parts[best + 1] not in self.score:
+            scores = [self.score.get(a + b, -np.inf) for a, b in itertools.pairwise(parts)]
+            best = max(scores)
+            if best == -np.inf:
                 break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _follows(self, before: str, piece: str) -> bool:
-        found = self.fits.get((before, piece))
-        if found is None:
-            found = self.fits[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
-        return found
-
-    def _extend(self, word: str, cuts: list[int]) -> None:
-        """Carry the forward pass on to the end of `word`; cuts[i] is where the last piece of its first i letters starts."""
-        for end in range(len(cuts), len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in self.ids or end - start == 1) and self._follows(word[cuts[start] : start], piece):
-                    cuts.append(start)
+    def _follows(self, before: int, piece: int) -> bool:
+        texts = [self.pieces[i] for i in (before, piece) if i < self.size]
+        return self._merged("".join(texts)) == texts
+
+    def _extend(self, word: str, last: list[int], codes: list[bytes]) -> None:
+        """Carry the forward pass on to the end of `word`.
+
+        last[i] and codes[i] are the last piece and all ids of its first i letters.
+        """
+        endings, fits = self.endings, self.fits
+        for end in range(len(last), len(word) + 1):
+            found, start = [], end - 1
+            while start >= 0 and (piece := endings.get(word[start:end])) is not None:
+                if piece >= 0:
+                    found.append((start, piece))
+                start -= 1
+            for start, piece in reversed(found):
+                pair = last[start] * self.size + piece
+                fit = fits.get(pair)
+                if fit is None:
+                    fit = fits[pair] = self._follows(last[start], piece)
+                if fit:
+                    last.append(piece)
+                    codes.append(codes[start] + self.coded[piece])
                     break
+            else:
+                last.append(self.size)
+                codes.append(codes[-1] + self._spell(word[end - 1]))
 
-    def _spell(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[bytes([b])] for b in piece.encode()] if self.bytes else [self.unknown]
+    def _spell(self, letter: str) -> bytes:
+        """A character without a piece, as its bytes where the model has them."""
+        return b"".join(self.coded[self.bytes[bytes([b])]] for b in letter.encode()) if self.bytes else self.coded[self.unknown]
 
     def _learn(self, words: list[str]) -> None:
         if len(self.fits) > REMEMBERED:
             self.fits = {}
-        before, cuts = "", [0]
+        before, last, codes = "", [self.size], [b""]
         for word in sorted(words):
             if MARK * 2 in word:
                 # Runs of spaces merge with equal scores, in an order that prefixes don't share.
                 self.known[word] = np.array(self.model.encode(word[1:]), "<i4").tobytes()
                 continue
-            del cuts[len(os.path.commonprefix([before, word])) + 1 :]
-            self._extend(word, cuts)
-            before, end, pieces = word, len(word), []
-            while end:
-                pieces.append(word[cuts[end] : end])
-                end = cuts[end]
-            self.known[word] = np.array([i for p in reversed(pieces) for i in self._spell(p)], "<i4").tobytes()
+            shared = len(os.path.commonprefix([before, word])) + 1
+            del last[shared:], codes[shared:]
+            self._extend(word, last, codes)
+            self.known[word], before = codes[-1], word
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         group: list[list[str]] = []
@@ -120,16 +141,24 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def _ids(encoder: PieceEncoder, texts: pa.Array) -> pa.Array:
+    found = list(encoder.encode(texts.to_pylist()))
+    offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, "<i4")]), pa.int32()))
+
+
+def _texts(encoder: PieceEncoder, ids: pa.Array) -> pa.Array:
+    # One document's ids at a time become Python numbers; a batch of them would fill the memory.
+    return pa.array([encoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.string())
+
+
 def encode_pieces(text: Column, model: str) -> Column:
     """Piece ids of whole texts, as the sentencepiece library gives them; none for a null or empty text."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = piece_encoder(model)
         for batch in texts:
-            found = list(encoder.encode(batch.to_pylist()))
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, "<i4")]), pa.int32()))
+            yield _ids(piece_encoder(model), batch)
 
     return encode(text)
 
@@ -139,10 +168,8 @@ def decode_pieces(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = piece_encoder(model)
         for batch in pieces:
-            # One document's ids at a time become Python numbers; a batch of them would fill the memory.
-            yield pa.array([encoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch], pa.string())
+            yield _texts(piece_encoder(model), batch)
 
     return decode(ids)
 
@@ -155,7 +182,13 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     Returns doc_id, piece_ids, n_pieces, round_trip.
     """
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", text.alias("text")).withColumn("piece_ids", encode_pieces(F.col("text"), model))
-    decoded = encoded.withColumn("decoded", decode_pieces(F.col("piece_ids"), model))
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("round_trip"))
+
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = piece_encoder(model)
+        for batch in texts:
+            ids = _ids(encoder, batch)
+            yield pa.StructArray.from_arrays([ids, pc.equal(_texts(encoder, ids), batch.cast(pa.string()))], ["piece_ids", "round_trip"])
+
+    encoded = docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("found"))
+    return encoded.select("doc_id", "found.piece_ids", F.size("found.piece_ids").cast("long").alias("n_pieces"), "found.round_trip")
