@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats import schemas
@@ -31,16 +31,21 @@ def materialized_objects(objects: DataFrame) -> DataFrame:
     return checkpointed(det.with_kind(objects))
 
 
-def to_detected_log(violations: DataFrame) -> DataFrame:
-    """Rule rows in the stored table's layout: ISO time text and a 64-bit severity."""
-    return violations.select(
-        "Violation_ID",
+def log_columns() -> list[Column]:
+    """The stored table's columns from a rule row: ISO time text and a 64-bit severity."""
+    return [
+        F.col("Violation_ID"),
         iso_text(F.col("Timestamp")).alias("Timestamp"),
-        "Location",
-        "Violation_Type",
-        "Vehicle_Type",
+        F.col("Location"),
+        F.col("Violation_Type"),
+        F.col("Vehicle_Type"),
         F.col("Severity").cast("bigint").alias("Severity"),
-    )
+    ]
+
+
+def to_detected_log(violations: DataFrame) -> DataFrame:
+    """Rule rows in the stored table's layout."""
+    return violations.select(*log_columns())
 
 
 def images_to_violations(frames: DataFrame, detections: DataFrame, class_names: DataFrame) -> DataFrame:
@@ -49,6 +54,13 @@ def images_to_violations(frames: DataFrame, detections: DataFrame, class_names:
     return to_detected_log(rules.detect_violations(objects, frames))
 
 
+def violations_by_image(frames: DataFrame, detections: DataFrame, class_names: DataFrame) -> DataFrame:
+    """The rows of `images_to_violations`, each as one struct beside its image_id."""
+    objects = materialized_objects(object_table(detections, class_names))
+    row = F.struct(*log_columns()).alias("violation")
+    return rules.detect_violations(objects, frames).select("image_id", row)
+
+
 def frames_to_violations(
     frames: DataFrame,
     make_detector,

@@ -1,35 +1,38 @@
 """Exactly-once output for foreachBatch sinks.
 
-Each micro-batch writes its rows into its own folder, `<table>/batch_id=<n>`.
-Spark's commit protocol makes a folder's `_SUCCESS` marker appear only when
-all of its files are in place, so a batch replayed after a restart (its
-progress was not yet recorded) finds its folder committed and writes nothing
-again.  Readers see the table as one Parquet dataset with a `batch_id` column.
+Each try at a micro-batch writes into a folder of its own,
+`<table>/batch_id=<n>/attempt=<id>`.  Spark's commit protocol makes a folder's
+`_SUCCESS` marker appear only when all of its files are in place.  So a batch
+replayed after a restart finds its complete folder and writes nothing again, and
+what a stopped try left behind is never read.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
+import uuid
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={batch_id}"
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.format("text").load(folder + "/_SUCCESS").schema
-        return True
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+def complete_batches(spark: SparkSession, table: str, batch_id: int | str = "*") -> list[str]:
+    """The folder to read for each complete batch, or for one of them."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = sorted((f.getPath().getParent() for f in found), key=lambda p: p.toString(), reverse=True)
+    return list({p.getParent().toString(): p.toString() for p in attempts}.values())
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows unless that batch is already committed."""
-    folder = batch_folder(table, batch_id)
-    if is_committed(rows.sparkSession, folder):
-        return
-    rows.write.mode("append").parquet(folder)
+    """Writes one micro-batch's rows unless that batch is already complete."""
+    if not complete_batches(rows.sparkSession, table, batch_id):
+        rows.write.parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of all complete batches, each with its `batch_id`; empty where there is none."""
+    layout = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    folders = complete_batches(spark, table)
+    if not folders:
+        return spark.createDataFrame([], layout)
+    return spark.read.schema(layout).option("basePath", table).parquet(*folders).select(*layout.names)

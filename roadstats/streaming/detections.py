@@ -1,21 +1,26 @@
 """The violation rules over a stream of detector output.
 
-Detector output lands as Parquet files, each holding complete detection lists
-for its images (a detector writes an image's list in one go).  Every new
-(image_id, det_idx) key passes once: a list logged twice, in the same file or
-a later one, is dropped by the streaming de-duplication, whose state lives in
-the checkpoint.  Each micro-batch then applies the rules to its images whole, against the
-frames table, and appends the rows to the detected table.
+Rules need all of an image's detections: a helmet that arrives late clears its
+rider.  So arrived detections are kept in a table, and when a batch brings rows
+of an image, that image is judged again from all its rows.  Each verdict holds
+all of the image's violations, or says that it has none, and readers take the
+latest verdict of each image.  A list logged twice only repeats a verdict.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstats import schemas
 from roadstats.plans import images
-from roadstats.streaming.batches import write_batch
+from roadstats.streaming.batches import read_batches, write_batch
+from roadstats.workspace import checkpointed
+
+VERDICT_SCHEMA = T.StructType(
+    [T.StructField("image_id", T.StringType()), T.StructField("violation", schemas.DETECTED_LOG_SCHEMA)]
+)
 
 
 def stream_detect_violations(
@@ -27,19 +32,24 @@ def stream_detect_violations(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Appends the violations of every newly landed image to the detected table."""
+    """Judges every image that newly landed detections belong to, in `table`/verdicts."""
     reader = spark.readStream.schema(schemas.DETECTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fresh = reader.parquet(landing).dropDuplicates(["image_id", "det_idx"])
+    arrived, verdicts = f"{table}/arrived", f"{table}/verdicts"
 
-    def apply_rules(batch: DataFrame, batch_id: int) -> None:
-        rows = images.images_to_violations(frames, batch, class_names)
-        write_batch(rows, table, batch_id)
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, arrived, batch_id)
+        known = read_batches(batch.sparkSession, arrived, schemas.DETECTION_SCHEMA)
+        touched = checkpointed(known.where(F.col("batch_id") == batch_id).select("image_id").distinct(), "touched_images")
+        whole = known.drop("batch_id").join(touched, "image_id", "left_semi").select(*schemas.DETECTION_COLUMNS)
+        found = images.violations_by_image(frames.join(touched, "image_id", "left_semi"), whole, class_names)
+        write_batch(touched.join(found, "image_id", "left").select(*VERDICT_SCHEMA.names), verdicts, batch_id)
 
     query = (
-        fresh.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(apply_rules)
+        reader.parquet(landing)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(judge)
         .trigger(availableNow=True)
         .start()
     )
@@ -47,5 +57,7 @@ def stream_detect_violations(
 
 
 def read_detected_stream_table(spark: SparkSession, table: str) -> DataFrame:
-    """The rows the stream appended, in the stored detected table's columns."""
-    return spark.read.parquet(table).select(*[F.col(c) for c in schemas.DETECTED_LOG_COLUMNS])
+    """The violations of each image's latest verdict, in the stored detected table's columns."""
+    verdicts = read_batches(spark, f"{table}/verdicts", VERDICT_SCHEMA)
+    latest = verdicts.groupBy("image_id").agg(F.max("batch_id").alias("batch_id"))
+    return verdicts.where(F.col("violation").isNotNull()).join(latest, ["image_id", "batch_id"]).select("violation.*")

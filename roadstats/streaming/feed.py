@@ -10,10 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstats import schemas
 from roadstats.operators import cleaning
-from roadstats.streaming.batches import write_batch
+from roadstats.streaming.batches import read_batches, write_batch
+
+COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("Location", T.StringType()),
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("Total_Violations", T.LongType()),
+    ]
+)
 
 
 def hour_start(ts: F.Column) -> F.Column:
@@ -87,7 +96,7 @@ def stream_hourly_location_counts(
 
 def read_hourly_location_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest running count of every (Location, hour_start) group."""
-    updates = spark.read.parquet(table)
+    updates = read_batches(spark, table, COUNT_SCHEMA)
     return updates.groupBy("Location", "hour_start").agg(
         F.max_by("Total_Violations", "batch_id").alias("Total_Violations")
     )

@@ -8,6 +8,7 @@ from roadstats import schemas
 from roadstats.operators import cleaning
 from roadstats.streaming import detections as detection_stream
 from roadstats.streaming import feed as feed_stream
+from roadstats.streaming.batches import read_batches, write_batch
 
 FEED = [
     # made-up feed rows: one late by days, one repeated, one dirty
@@ -69,6 +70,32 @@ def test_detection_stream_checks_each_image_once(spark, scratch):
     assert [(r.Violation_Type, r.Location) for r in rows] == [("No Helmet", "L")]
 
 
+def test_late_helmet_clears_its_rider(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "detected", "ckpt"))
+    frames = spark.createDataFrame([("a", "L", dt.datetime(2024, 3, 1), 2, 2, 1, b"\x00" * 4)], schemas.FRAME_SCHEMA)
+    names = spark.createDataFrame([(0, "person"), (1, "helmet"), (3, "motorcycle")], schemas.CLASS_NAME_SCHEMA)
+    arrivals = [
+        [("a", 0, 3, "motorcycle", 0.9, 0.0, 0.0, 100.0, 100.0), ("a", 1, 0, "person", 0.9, 10.0, 10.0, 20.0, 20.0)],
+        [("a", 2, 1, "helmet", 0.9, 12.0, 10.0, 18.0, 16.0)],
+    ]
+    seen = []
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schemas.DETECTION_SCHEMA).write.parquet(os.path.join(landing, f"d{i}"))
+        detection_stream.stream_detect_violations(spark, landing + "/*", frames, names, table, ckpt)
+        seen.append([r.Violation_Type for r in detection_stream.read_detected_stream_table(spark, table).collect()])
+    assert seen == [["No Helmet"], []]
+
+
+def test_half_written_batch_is_ignored_and_replayed(spark, scratch):
+    table, rows = os.path.join(scratch, "t"), spark.range(3)
+    rows.write.parquet(os.path.join(table, "batch_id=0", "attempt=stopped"))
+    os.remove(os.path.join(table, "batch_id=0", "attempt=stopped", "_SUCCESS"))
+    assert read_batches(spark, table, rows.schema).count() == 0
+    for _ in range(2):  # a complete batch isn't written again
+        write_batch(rows, table, 0)
+    assert sorted(r.id for r in read_batches(spark, table, rows.schema).collect()) == [0, 1, 2]
+
+
 def test_hour_start_ignores_the_session_time_zone(spark):
     # 02:30 on 2024-03-10 does not exist in New York; a zone-free value keeps it anyway
     df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 15),)], "t timestamp_ntz")
@@ -108,7 +135,7 @@ def test_detection_stream_does_not_depend_on_batch_split(spark, scratch, data_ro
     for parts in (1, 3):
         work = os.path.join(scratch, f"split{parts}")
         landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "detected", "ckpt"))
-        chunk = F.pmod(F.xxhash64("image_id"), F.lit(parts))  # whole images per file
+        chunk = F.pmod(F.xxhash64("image_id", "det_idx"), F.lit(parts))  # images are split over files
         for i in range(parts):
             tables.detections().filter(chunk == i).write.parquet(os.path.join(landing, f"part{i}"))
         detection_stream.stream_detect_violations(
