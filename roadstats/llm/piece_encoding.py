@@ -70,11 +70,8 @@ class PieceEncoder:
         texts = [self.pieces[i] for i in (before, piece) if i < self.size]
         return self._merged("".join(texts)) == texts
 
-    def _extend(self, word: str, last: list[int], codes: list[bytes]) -> None:
-        """Carry the forward pass on to the end of `word`.
-
-        last[i] and codes[i] are the last piece and all ids of its first i letters.
-        """
+    def _extend(self, word: str, last: list[int]) -> None:
+        """Carry the forward pass on to the end of `word`; last[i] is the last piece of its first i letters."""
         endings, fits = self.endings, self.fits
         for end in range(len(last), len(word) + 1):
             found, start = [], end - 1
@@ -89,11 +86,9 @@ class PieceEncoder:
                     fit = fits[pair] = self._follows(last[start], piece)
                 if fit:
                     last.append(piece)
-                    codes.append(codes[start] + self.coded[piece])
                     break
             else:
                 last.append(self.size)
-                codes.append(codes[-1] + self._spell(word[end - 1]))
 
     def _spell(self, letter: str) -> bytes:
         """A character without a piece, as its bytes where the model has them."""
@@ -102,16 +97,20 @@ class PieceEncoder:
     def _learn(self, words: list[str]) -> None:
         if len(self.fits) > REMEMBERED:
             self.fits = {}
-        before, last, codes = "", [self.size], [b""]
+        before, last = "", [self.size]
         for word in sorted(words):
             if MARK * 2 in word:
                 # Runs of spaces merge with equal scores, in an order that prefixes don't share.
                 self.known[word] = np.array(self.model.encode(word[1:]), "<i4").tobytes()
                 continue
-            shared = len(os.path.commonprefix([before, word])) + 1
-            del last[shared:], codes[shared:]
-            self._extend(word, last, codes)
-            self.known[word], before = codes[-1], word
+            del last[len(os.path.commonprefix([before, word])) + 1 :]
+            self._extend(word, last)
+            before, end, codes = word, len(word), []
+            while end:
+                piece = last[end]
+                codes.append(self.coded[piece] if piece < self.size else self._spell(word[end - 1]))
+                end -= len(self.pieces[piece]) or 1
+            self.known[word] = b"".join(reversed(codes))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         group: list[list[str]] = []

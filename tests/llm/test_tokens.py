@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import sentencepiece
 import pytest
 
 from roadstats.llm import chat_format, packing, piece_encoding, text_encoder, token_counts, token_files
@@ -35,6 +36,16 @@ def test_pieces_give_the_librarys_ids(name):
     assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == library_ids(name, texts)
 
 
+def test_sentence_pieces_give_the_librarys_ids():
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("ab'stherein' .,$$$==\n12²½ß▁_ÈM日本ı́ΣςK😀", k=rng.randint(0, 24))) for _ in range(4000)]
+    texts += ["".join(rng.choices("theranioQz", k=200_000)), "x" * 5000]  # words as long as texts
+    encoder = piece_encoding.PieceEncoder(path)
+    assert [x.tolist() for x in encoder.encode(texts)] == library.encode(texts)
+
+
 def test_token_files_round_trip(spark, scratch):
     token_files.write_token_files(docs(spark), f"{scratch}/t", tokenizer_file("word_bpe_49k.json"), 2)
     found = sorted(token_files.read_token_files(spark, f"{scratch}/t").collect())
