@@ -9,7 +9,9 @@ from roadstats.operators import detections as det
 from roadstats.operators import frames as fr
 from roadstats.operators import rules, spatial
 from roadstats.plans import images
-from roadstats.sources.tables import Tables
+from roadstats.schemas import DEFAULT_IMAGE_LOCATION
+from roadstats.sources.images import scan_images
+from roadstats.sources.tables import Tables, scan_detected_log
 
 
 def objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,21 @@ def saved_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.materialized_objects(objects(spark, data_dir))
 
 
+def store_image_violations(
+    spark: SparkSession,
+    image_folder: str,
+    make_detector,
+    class_names: DataFrame,
+    table: str,
+    location: str = DEFAULT_IMAGE_LOCATION,
+    batch_id: int | None = None,
+) -> DataFrame:
+    """From a folder of images to the stored detected table: run the model and the rules, append, return the table."""
+    found = images.frames_to_violations(scan_images(spark, image_folder, location), make_detector, class_names)
+    images.append_detected_violations(found, table, batch_id)
+    return scan_detected_log(spark, table)
+
+
 def name_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return det.name_detections(t.detections(), t.class_names())

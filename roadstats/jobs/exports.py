@@ -9,12 +9,12 @@ from roadstats.sinks import files
 from roadstats.workspace import run_folder
 
 
-def export_violations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.export_csv(dashboard_rows(spark, data_dir), run_folder(spark, "export_csv"))
+def export_violations_csv(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return files.export_csv(dashboard_rows(spark, data_dir, **chosen), run_folder(spark, "export_csv"))
 
 
-def export_violations_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.export_json(dashboard_rows(spark, data_dir), run_folder(spark, "export_json"))
+def export_violations_json(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return files.export_json(dashboard_rows(spark, data_dir, **chosen), run_folder(spark, "export_json"))
 
 # The exported rows are the dashboard's filtered rows.
 EXPORT_VIOLATIONS_CSV_SQL = FILTER_VIOLATIONS_SQL

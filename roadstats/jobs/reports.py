@@ -21,8 +21,9 @@ def hotspot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_report_set(stacked, run_folder(spark, "hotspot_reports"), mode="overwrite")
 
 
-def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_tables(combined(spark, data_dir))
+def dashboard_tables(spark: SparkSession, data_dir: str, n: int = 5, cell: float = 0.01, **chosen) -> DataFrame:
+    """Every table of the dashboard for one choice of rows, `n` top locations and map cells of `cell` degrees."""
+    return dashboard.dashboard_tables(combined(spark, data_dir), n=n, cell=cell, **chosen)
 
 
 # --- the same results in SQL, for DuckDB over the same tables --------------

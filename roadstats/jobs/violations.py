@@ -15,7 +15,7 @@ from roadstats.functions import calendar
 from roadstats.functions.parsing import parse_feed_timestamp, parse_iso_timestamp
 from roadstats.operators import cleaning, combine, counts, explore, filters, hotspots as hot
 from roadstats.sinks.files import write_verified_parquet
-from roadstats.sources.tables import Tables
+from roadstats.sources.tables import Tables, scan_csv
 from roadstats.workspace import run_folder
 
 # The six columns of the feed as the source CSV declares them.
@@ -45,8 +45,9 @@ def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.time_features(combined(spark, data_dir))
 
 
-def dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.filter_violations(combined(spark, data_dir))
+def dashboard_rows(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """The rows a dashboard user chose by `types`, `lo` and `hi` severity, `start` and `end` date."""
+    return filters.filter_violations(combined(spark, data_dir), **chosen)
 
 
 # --- ingest and cleaning ---------------------------------------------------
@@ -80,6 +81,12 @@ def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_verified_parquet(clean_feed(spark, data_dir), out, mode="overwrite")
 
 
+def clean_csv_feed(spark: SparkSession, csv_path: str, out: str, multi_line: bool = False) -> DataFrame:
+    """Cleans a feed kept as headed CSV files and writes it to `out`, replacing any earlier table there."""
+    feed = cleaning.ingest_violation_feed(scan_csv(spark, csv_path, multi_line=multi_line))
+    return write_verified_parquet(cleaning.clean_violations(feed), out, mode="overwrite")
+
+
 def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the quarantined feed rows beside the clean table and returns them."""
     folder = run_folder(spark, "clean_violations")
@@ -224,20 +231,20 @@ def filter_by_date(spark: SparkSession, data_dir: str, start=None, end=None) ->
     return filters.filter_by_date(combined(spark, data_dir), start, end)
 
 
-def filter_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard_rows(spark, data_dir)
+def filter_violations(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return dashboard_rows(spark, data_dir, **chosen)
 
 
-def count_by_day_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.count_by_day_name(dashboard_rows(spark, data_dir))
+def count_by_day_name(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return counts.count_by_day_name(dashboard_rows(spark, data_dir, **chosen))
 
 
-def type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.type_share(dashboard_rows(spark, data_dir))
+def type_share(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    return explore.type_share(dashboard_rows(spark, data_dir, **chosen))
 
 
-def top_locations_filtered(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return explore.top_locations_filtered(dashboard_rows(spark, data_dir), n)
+def top_locations_filtered(spark: SparkSession, data_dir: str, n: int = 5, **chosen) -> DataFrame:
+    return explore.top_locations_filtered(dashboard_rows(spark, data_dir, **chosen), n)
 
 
 def distinct_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +259,8 @@ def geo_center(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.geo_center(combined(spark, data_dir))
 
 
-def geo_density(spark: SparkSession, data_dir: str, cell: float = 0.01) -> DataFrame:
-    rows = combined(spark, data_dir).filter(filters.filter_test())
+def geo_density(spark: SparkSession, data_dir: str, cell: float = 0.01, **chosen) -> DataFrame:
+    rows = combined(spark, data_dir).filter(filters.filter_test(**chosen))
     return explore.geo_density(rows, cell)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats import schemas
+from roadstats.batches import append_rows
 from roadstats.functions.parsing import iso_text
 from roadstats.operators import detections as det
 from roadstats.operators.inference import detect_objects
 from roadstats.operators import frames as fr
 from roadstats.operators import rules
-from roadstats.sinks.files import append_rows
 from roadstats.workspace import checkpointed
 
 
@@ -80,10 +80,12 @@ def frames_to_violations(
     return to_detected_log(rules.detect_violations(objects, frames, first))
 
 
-def append_detected_violations(batch: DataFrame, table_path: str) -> bool:
+def append_detected_violations(batch: DataFrame, table_path: str, batch_id: int | None = None) -> bool:
     """Appends a batch of derived rows to the stored detected table.
 
     Creates the table when absent, writes nothing for an empty batch, and
-    never rewrites earlier rows.
+    never rewrites earlier rows.  The batch is wholly in or wholly out, and is
+    stored once however often it is repeated with the same `batch_id`.
+    `sources.tables.scan_detected_log` reads the table.
     """
-    return append_rows(batch.select(*schemas.DETECTED_LOG_COLUMNS), table_path)
+    return append_rows(batch.select(*schemas.DETECTED_LOG_COLUMNS), table_path, batch_id)

@@ -41,7 +41,7 @@ def write_verified_parquet(
     the check.  Returns the table as read back.
     """
     if mode not in ("errorifexists", "error", "overwrite"):
-        raise ValueError("a verified write creates or replaces a table; use append_rows to add rows")
+        raise ValueError("a verified write creates or replaces a table; roadstats.batches adds rows to one")
     observation = Observation("written")
     writer = df.observe(observation, *_fingerprint(df)).write.mode(mode)
     if partition_by:
@@ -125,20 +125,3 @@ def read_json_export(spark, path: str, schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .json(path)
     )
-
-
-def append_rows(batch: DataFrame, path: str) -> bool:
-    """Appends a batch to the table at `path`, creating it when absent.
-
-    An empty batch writes nothing (not even an empty table).  The batch is
-    held on the executors while it is tested for rows and written, so it is
-    computed once.  Returns whether anything was written.
-    """
-    held = batch.persist()
-    try:
-        if held.isEmpty():
-            return False
-        held.write.mode("append").parquet(path)
-        return True
-    finally:
-        held.unpersist()

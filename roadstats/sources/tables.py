@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roadstats import schemas
+from roadstats.batches import read_batches
+from roadstats.workspace import matching_paths
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,13 +36,27 @@ def scan_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_FEED_SCHEMA) -> DataFrame:
-    """Headed CSV bound by position to a declared schema; malformed cells become null."""
+def scan_detected_log(spark: SparkSession, path: str) -> DataFrame:
+    """The stored detected table, if there is one: a plain Parquet table and all batches appended to it."""
+    if not matching_paths(spark, f"{path}/batch_id=*"):
+        return scan_optional(spark, path, schemas.DETECTED_LOG_SCHEMA)
+    plain = scan_optional(spark, f"{path}/*.parquet", schemas.DETECTED_LOG_SCHEMA)
+    appended = read_batches(spark, path, schemas.DETECTED_LOG_SCHEMA)
+    return plain.select(*schemas.DETECTED_LOG_COLUMNS).union(appended.select(*schemas.DETECTED_LOG_COLUMNS))
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_FEED_SCHEMA, multi_line: bool = False
+) -> DataFrame:
+    """Headed CSV bound by position to a declared schema; malformed cells become null.
+
+    `multi_line` allows line breaks inside quoted cells, at the price of one task for each file.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .csv(path)
     )
@@ -60,7 +76,7 @@ class Tables:
         return scan_parquet(self.spark, self.path("violation_feed"), schemas.RAW_FEED_SCHEMA)
 
     def detected_log(self) -> DataFrame:
-        return scan_optional(self.spark, self.path("detected_log"), schemas.DETECTED_LOG_SCHEMA)
+        return scan_detected_log(self.spark, self.path("detected_log"))
 
     def frames(self) -> DataFrame:
         return scan_parquet(self.spark, self.path("frames"), schemas.FRAME_SCHEMA)

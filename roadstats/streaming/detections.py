@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from roadstats import schemas
 from roadstats.plans import images
-from roadstats.streaming.batches import read_batches, write_batch
+from roadstats.batches import read_batches, write_batch
 from roadstats.workspace import checkpointed
 
 VERDICT_SCHEMA = T.StructType(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from roadstats import schemas
 from roadstats.operators import cleaning
-from roadstats.streaming.batches import read_batches, write_batch
+from roadstats.batches import read_batches, write_batch
 
 COUNT_SCHEMA = T.StructType(
     [

@@ -54,6 +54,13 @@ def checkpointed(df, name: str = "saved"):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Hadoop paths of the files and folders that match, on whatever storage the pattern names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [f.getPath() for f in found]
+
+
 def new_version(folder: str) -> str:
     """A subfolder of `folder` for one complete run; later versions sort after earlier ones."""
     return f"{folder.rstrip('/')}/version={time.time_ns():020d}"
@@ -65,8 +72,6 @@ def latest_version(spark: SparkSession, folder: str, last_table: str) -> str | N
     Readers of a versioned folder so see either all of a run or none of it, and
     a new run replaces the one before without deleting anything.
     """
-    jvm = spark._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/version=*/{last_table}/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    done = sorted(f.getPath().getParent().getParent().toString() for f in found)
+    found = matching_paths(spark, f"{folder.rstrip('/')}/version=*/{last_table}/_SUCCESS")
+    done = sorted(p.getParent().getParent().toString() for p in found)
     return done[-1] if done else None

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from roadstats import schemas
 from roadstats.operators.filters import filter_violations
+from roadstats.batches import complete_batches
 from roadstats.plans.images import append_detected_violations
 from roadstats.sinks import files
-from roadstats.sources.tables import scan_optional
+from roadstats.sources.tables import scan_detected_log, scan_optional
 
 EXPORT_ROWS = [
     # made-up rows with awkward text: commas, quotes, line breaks, blanks, non-ASCII
@@ -68,10 +69,25 @@ def test_append_creates_keeps_and_skips_empty(spark, scratch):
     assert not os.path.exists(table)
     append_detected_violations(batch, table)
     append_detected_violations(batch, table)
-    stored = spark.read.parquet(table)
+    stored = scan_detected_log(spark, table)
     assert stored.count() == 2 and stored.schema == schemas.DETECTED_LOG_SCHEMA
 
 
+def test_half_written_batch_is_ignored_and_repeated_once(spark, scratch):
+    table = os.path.join(scratch, "detected")
+    row = ("2024-03-01T00:00:00", "L", "No Helmet", "Motorbike", 3)
+    first = spark.createDataFrame([("a", *row)], schemas.DETECTED_LOG_SCHEMA)
+    second = spark.createDataFrame([("b", *row), ("c", *row)], schemas.DETECTED_LOG_SCHEMA)
+    first.write.parquet(table)  # a plain table, as other tools write it
+    append_detected_violations(second, table, batch_id=2)
+    # as if the job had stopped while its files were moved into place
+    os.rename(os.path.join(complete_batches(spark, table, 2)[0].removeprefix("file:"), "_SUCCESS"), os.path.join(scratch, "marker"))
+    assert [r.Violation_ID for r in scan_detected_log(spark, table).collect()] == ["a"]
+    for _ in range(2):
+        append_detected_violations(second, table, batch_id=2)
+    assert sorted(r.Violation_ID for r in scan_detected_log(spark, table).collect()) == ["a", "b", "c"]
+
+
 def test_missing_table_reads_empty_other_errors_raise(spark, scratch):
     empty = scan_optional(spark, os.path.join(scratch, "absent"), schemas.DETECTED_LOG_SCHEMA)
     assert empty.count() == 0 and empty.schema == schemas.DETECTED_LOG_SCHEMA

@@ -3,6 +3,8 @@ import struct
 import zlib
 
 from roadstats import schemas
+from roadstats.jobs.detection import store_image_violations
+from roadstats.jobs.violations import clean_csv_feed
 from roadstats.operators import cleaning
 from roadstats.operators.inference import detect_objects
 from roadstats.sources.images import scan_images
@@ -60,3 +62,29 @@ def test_image_folder_feeds_the_detector(spark, scratch):
     found = detect_objects(frames, make_detector).collect()
     assert [(r.cls, r.x2, r.y2) for r in found] == [(6, 4.0, 3.0)]
     assert frames.schema.fieldNames() == schemas.FRAME_SCHEMA.fieldNames()
+
+
+def test_image_folder_to_stored_violations(spark, scratch):
+    folder, table = os.path.join(scratch, "cam02"), os.path.join(scratch, "detected_log")
+    os.makedirs(folder)
+    _png(os.path.join(folder, "a.png"), 4, 4, [[90, 90, 90] * 4 for _ in range(4)])
+    names = spark.createDataFrame([(0, "person"), (3, "motorcycle")], schemas.CLASS_NAME_SCHEMA)
+
+    def make_detector():
+        # a made-up scene: one rider on a motorcycle, no helmet
+        return lambda rgb: [(3, 0.95, 0.0, 0.0, 4.0, 4.0), (0, 0.9, 1.0, 1.0, 3.0, 3.0)]
+
+    for _ in range(2):
+        stored = store_image_violations(spark, folder, make_detector, names, table, "Intersection_2", batch_id=7)
+        assert [(r.Location, r.Violation_Type) for r in stored.collect()] == [("Intersection_2", "No Helmet")]
+
+
+def test_csv_feed_is_cleaned_and_replaced(spark, scratch):
+    path, out = os.path.join(scratch, "feed.csv"), os.path.join(scratch, "clean")
+    header = "Violation_ID,Timestamp,Location,Violation_Type,Vehicle_Type,Severity\n"
+    for rows in ("V1,2024-03-01 10:00:00,Main St,Speeding,Car,3\nV2,2024-03-01 11:00:00,Main St,Juggling,Car,3\n", 'V3,2024-03-02 10:00:00,"Gate\n2",Speeding,Car,2\n'):
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(header + rows)  # made-up feed text; juggling is no violation type
+        found = clean_csv_feed(spark, path, out, multi_line=True)
+        stored = [(r.Violation_ID, r.Location) for r in found.collect()]
+    assert stored == [("V3", "Gate\n2")]

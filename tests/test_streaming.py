@@ -8,7 +8,7 @@ from roadstats import schemas
 from roadstats.operators import cleaning
 from roadstats.streaming import detections as detection_stream
 from roadstats.streaming import feed as feed_stream
-from roadstats.streaming.batches import read_batches, write_batch
+from roadstats.batches import read_batches, write_batch
 
 FEED = [
     # made-up feed rows: one late by days, one repeated, one dirty
