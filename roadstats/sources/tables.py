@@ -40,9 +40,10 @@ def scan_detected_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored detected table, if there is one: a plain Parquet table and all batches appended to it."""
     if not matching_paths(spark, f"{path}/batch_id=*"):
         return scan_optional(spark, path, schemas.DETECTED_LOG_SCHEMA)
-    plain = scan_optional(spark, f"{path}/*.parquet", schemas.DETECTED_LOG_SCHEMA)
-    appended = read_batches(spark, path, schemas.DETECTED_LOG_SCHEMA)
-    return plain.select(*schemas.DETECTED_LOG_COLUMNS).union(appended.select(*schemas.DETECTED_LOG_COLUMNS))
+    appended = read_batches(spark, path, schemas.DETECTED_LOG_SCHEMA).select(*schemas.DETECTED_LOG_COLUMNS)
+    if not matching_paths(spark, f"{path}/*.parquet"):
+        return appended
+    return scan_parquet(spark, f"{path}/*.parquet").select(*schemas.DETECTED_LOG_COLUMNS).union(appended)
 
 
 def scan_csv(
