@@ -15,24 +15,100 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHINGLE = 5  # words
+SHINGLE = 4  # words
 BANDS = 16
 LEAST_WINDOW = 8  # shingles; with the stride, a window of this size has 11
 CONTAINED = 0.8
 MAX_NOTICES = 10_000
-
-# Licence and notice text, as published by each licence's authors or commonly stated.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
+# What tells a licence from its relatives: a notice's version numbers and which GNU licence it names.
+TELLING = r"gnu (?:[a-z]+ )?general public license|(?:[^ ]+ )?[^ ]*\d[^ ]*(?: \d+)*"
+FAMILY = r"-\d+(\.\d+)*$|-\d-Clause$"
+
+UNDER = ["licensed under the", "released under the", "distributed under the", "available under the", "terms of the", "SPDX-License-Identifier:"]
+GNU = {"GPL": ("", {"2.0": "2", "3.0": "3"}), "LGPL": ("Lesser ", {"2.1": "2.1", "3.0": "3"}), "AGPL": ("Affero ", {"3.0": "3"})}
+# Other licences with versions, by the names they go by.
+VERSIONED = {
+    "Apache": (["Apache License", "the Apache License", "Apache Software License", "licensed under Apache"], {"1.1": "1.1", "2.0": "2"}),
+    "MPL": (["Mozilla Public License", "licensed under MPL", "under the MPL"], {"1.0": "1.0", "1.1": "1.1", "2.0": "2"}),
+    "EPL": (["Eclipse Public License", "licensed under EPL", "under the EPL"], {"1.0": "1.0", "2.0": "2"}),
+    "EUPL": (["European Union Public Licence", "under the EUPL"], {"1.1": "1.1", "1.2": "1.2"}),
+    "CDDL": (["Common Development and Distribution License", "under the CDDL"], {"1.0": "1.0", "1.1": "1.1"}),
+    "BSL": (["Boost Software License"], {"1.0": "1.0"}),
+    "OFL": (["SIL Open Font License"], {"1.1": "1.1"}),
+    "Artistic": (["the Artistic License"], {"2.0": "2"}),
+}
+# Licences without versions, by the names that follow "under the".
+NAMED = {
+    "MIT": ["MIT License", "MIT/X11 license", "Expat license", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "two-clause BSD", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "three-clause BSD", "New BSD License", "Modified BSD License", "revised BSD License"],
+    "Zlib": ["zlib License", "zlib/libpng license"],
+    "Unlicense": ["Unlicense"],
+}
+COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution ShareAlike", "Attribution Share Alike"],
+    "BY-NC": ["Attribution NonCommercial", "Attribution Non Commercial"],
+    "BY-ND": ["Attribution NoDerivatives", "Attribution NoDerivs", "Attribution No Derivatives"],
+    "BY-NC-SA": [f"Attribution {nc} {sa}" for nc in ("NonCommercial", "Non Commercial") for sa in ("ShareAlike", "Share Alike")],
+    "BY-NC-ND": [f"Attribution {nc} {nd}" for nc in ("NonCommercial", "Non Commercial") for nd in ("NoDerivatives", "NoDerivs", "No Derivatives")],
+}
+# Passages of the licences themselves, and sentences that are no "under the" and a name.
+PASSAGES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MIT", "is licensed under MIT"),
+    ("MIT", "governed by an MIT-style license"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "governed by a BSD-style license"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "Creative Commons Zero v1.0"),
+    ("CC0-1.0", "Creative Commons CC0 1.0"),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
 ]
 
 
+def _with_version(name: str, version: str) -> list[str]:
+    return [f"{name} {version}", f"{name} version {version}", f"{name} v{version}", f"{name} v. {version}"]
+
+
+def common_notices() -> list[tuple[str, str]]:
+    """(license, notice) pairs for the usual wordings of common licences, under their SPDX names.
+
+    A notice that states no version goes by the family's name, such as GPL.
+    """
+    found = [(k, f"{under} {name}") for k, names in NAMED.items() for name in names for under in UNDER]
+    for k, (kind, versions) in GNU.items():
+        name = f"GNU {kind}General Public License"
+        found += [(k, f"{start} {x}") for x in (name, f"GNU {k}", k) for start in UNDER[:-1]]
+        for full, v in versions.items():
+            names = (name, f"the GNU {k}", f"under GNU {k}", f"under the {k}", f"of the {k}", f"licensed under {k}", f"License-Identifier: {k}")
+            found += [(f"{k}-{full}", x) for n in names for x in _with_version(n, v)]
+            found += [(f"{k}-{full}", f"{start} {k}v{v}") for start in UNDER]
+            published = f"under the terms of the {name} as published by the Free Software Foundation"
+            found += [(f"{k}-{full}", f"{published}{either} version {v} of the License") for either in ("", ", either")]
+    for k, (names, versions) in VERSIONED.items():
+        for full, v in versions.items():
+            found += [(f"{k}-{full}", x) for n in (*names, f"License-Identifier: {k}") for x in _with_version(n, v)]
+    for k, names in COMMONS.items():
+        full_names = [f"Creative Commons {n}" for n in names]
+        found += [(f"CC-{k}", f"{n} {x}") for n in full_names for x in ("license", "licence")]
+        found += [(f"CC-{k}", f"under {a} CC {k} license") for a in ("a", "the")]
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            named = [x for n in full_names for x in (f"{n} {v}", f"{n} version {v}", f"{n} License {v}", f"{n} License version {v}")]
+            found += [(f"CC-{k}-{v}", x) for x in (f"CC {k} {v}", f"creativecommons.org/licenses/{k}/{v}", *named)]
+    return PASSAGES + found
+
+
+NOTICES = common_notices()
+
+
 def _words(text: Column) -> Column:
     """Runs of letters and digits, in lower case."""
     return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " "), "")
@@ -70,13 +146,15 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
 def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = None, contained: float = CONTAINED) -> DataFrame:
     """Each licence that a document's whole text has a notice of.
 
-    `notices` are (license, text) pairs, by default common short notices; those
-    under five words can't be matched and are left out.  A notice matches where
-    one stretch of a text holds at least `contained` of its five-word shingles,
-    without regard to case and punctuation.
+    `notices` are (license, text) pairs, by default the usual wordings of common
+    licences; those under four words can't be matched and are left out.  A notice
+    matches where one stretch of a text holds at least `contained` of its
+    four-word shingles, and its version numbers and GNU licence's name word for
+    word, without regard to case and punctuation.  A licence without a version,
+    such as GPL, is left out where the document also names a version of it.
 
     Reads doc_id and text, whatever other columns there are.  Texts that are
-    null, empty or under five words match nothing; rows that repeat a doc_id are
+    null, empty or under four words match nothing; rows that repeat a doc_id are
     one document; an empty table gives no matches.
 
     Returns doc_id, license, containment (the best), first_word (where the first
@@ -108,9 +186,19 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
         "doc_id", F.col("w.size").alias("size"), F.col("w.first").alias("first_word"), F.col("w.bands").alias("bands"),
         F.slice("words", F.col("w.first") + 1, F.col("w.length") + SHINGLE - 1).alias("stretch"),
     )
-    sketches = spark.createDataFrame(known, "license string, notice_words array<string>, size int, notice_bands array<long>")
-    retrieved = near.join(F.broadcast(sketches), "size").where(F.arrays_overlap("bands", "notice_bands"))
-    needed = _shingles(F.col("notice_words"))
-    share = F.size(F.array_intersect(needed, _shingles(F.col("stretch")))) / F.size(needed)
-    verified = retrieved.select("doc_id", "license", "first_word", share.alias("containment")).where(F.col("containment") >= contained)
-    return verified.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    sketches = spark.createDataFrame(known, "license string, notice_words array<string>, size int, notice_bands array<long>").select(
+        "license", "size", "notice_bands", F.explode("notice_bands").alias("band"), _shingles(F.col("notice_words")).alias("needed"),
+        F.regexp_extract_all(F.array_join("notice_words", " "), F.lit(TELLING), F.lit(0)).alias("telling"),
+    )
+    # A window and a notice meet under each band they share; the first one counts.
+    met = near.withColumn("band", F.explode("bands")).join(F.broadcast(sketches), ["size", "band"])
+    retrieved = met.where(F.get(F.array_intersect("bands", "notice_bands"), F.lit(0)) == F.col("band"))
+    share = F.size(F.array_intersect("needed", _shingles(F.col("stretch")))) / F.size("needed")
+    said = F.concat(F.lit(" "), F.array_join("stretch", " "), F.lit(" "))
+    told = F.forall("telling", lambda x: F.contains(said, F.concat(F.lit(" "), x, F.lit(" "))))
+    verified = retrieved.where(told).select("doc_id", "license", "first_word", share.alias("containment")).where(F.col("containment") >= contained)
+    best = verified.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    # A document has few licences, so its list is short.
+    listed = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "containment", "first_word")).alias("all"))
+    versions = F.transform(F.filter("all", lambda x: x.license.rlike(FAMILY)), lambda x: F.regexp_replace(x.license, FAMILY, ""))
+    return listed.select("doc_id", F.inline(F.filter("all", lambda x: ~F.array_contains(versions, x.license))))

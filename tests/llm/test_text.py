@@ -93,3 +93,31 @@ def test_notices_in_whole_texts(spark):
     shingles = len(long.split()) - 4
     assert ((2, "BSD") in got) == ((shingles - 5) / shingles >= license_scan.CONTAINED)
     assert license_scan.license_matches(docs(spark, [])).count() == 0
+
+
+def test_usual_wordings_of_common_licences(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    said = {
+        "This project is licensed under the MIT License": {"MIT"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "Licensed under the GNU General Public License v2.0": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "Released under the GNU GPL v2": {"GPL-2.0"},
+        "You may copy it under the terms of the GNU General Public License.": {"GPL"},
+        header.format("program", "", "2"): {"GPL-2.0"},
+        header.format("program", "", "3"): {"GPL-3.0"},
+        header.format("library", "Lesser ", "2.1"): {"LGPL-2.1"},
+        header.format("program", "Affero ", "3").replace(" of the", "\n * of the"): {"AGPL-3.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "Licensed under CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": {"CC-BY-NC-SA-3.0"},
+        "See https://creativecommons.org/licenses/by/4.0/ for the terms": {"CC-BY-4.0"},
+        'Licensed under the Apache License, Version 2.0 (the "License");': {"Apache-2.0"},
+        "It is distributed under the 3-clause BSD license.": {"BSD-3-Clause"},
+        "The general public may license version 3 of the book under the counter.": set(),
+    }
+    found = {i: set() for i in range(len(said))}
+    for r in license_scan.license_matches(docs(spark, [(i, f"Some words first. {t}\nMore words follow here.", None, None) for i, t in enumerate(said)])).collect():
+        found[r.doc_id].add(r.license)
+    assert dict(zip(said, found.values(), strict=True)) == said
