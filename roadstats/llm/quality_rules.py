@@ -16,7 +16,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_GROUP = 200  # documents a group needs for limits of its own; smaller ones use their language's
+MIN_GROUP = 20  # documents with which a group's own quartiles count as much as those of the wider group
 SPREADS = 3.0  # how many interquartile ranges beyond the quartiles still pass
 
 # Each rated measure with the least spread it is given, for groups in which it hardly varies.
@@ -63,15 +63,36 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return repeated.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0).cast("long"))).drop("at")
 
 
-def _limits(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """The range that passes, for each group of `keys`, from the merged sketches."""
+def _quartiles(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Number of documents and each measure's quartiles, for each group of `keys`, from the merged sketches."""
     merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+    pairs = [F.struct(*[F.kll_sketch_get_quantile_double(m, F.lit(q)).alias(k) for k, q in (("low", 0.25), ("high", 0.75))]).alias(m) for m in MEASURES]
+    return merged.select(*keys, F.struct("n", *pairs).alias(name))
+
+
+def _limits(sketches: DataFrame, min_group: int) -> DataFrame:
+    """The range that passes, for each language and source.
+
+    A group's quartiles are drawn towards those of its language, and these towards
+    those of all documents, the less the more documents there are.
+    """
+    groups = (
+        _quartiles(sketches, ["lang", "source"], "own")
+        .join(_quartiles(sketches, ["lang"], "by_language"), "lang")
+        .crossJoin(_quartiles(sketches, [], "overall"))
+    )
+
+    def blended(group: str, wider: Column, quartile: str) -> Column:
+        n = F.col(f"{group}.n").cast("double")
+        weight = n * n / (n * n + float(min_group) ** 2)
+        return weight * F.col(f"{group}.{quartile}") + (1 - weight) * wider
+
     ranges = []
     for m, least in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (blended("own", blended("by_language", F.col(f"overall.{q}"), q), q) for q in (f"{m}.low", f"{m}.high"))
         reach = SPREADS * F.greatest(high - low, F.lit(least))
         ranges.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(m))
-    return merged.select(*keys, "n", F.struct(*ranges).alias(name))
+    return groups.select("lang", "source", F.struct(*ranges).alias("limits"))
 
 
 def rate_documents(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
@@ -81,9 +102,9 @@ def rate_documents(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     in repeated runs.  The others are also held against the limits of their
     language and source: three interquartile ranges beyond the quartiles of mean
     word length and of the shares of symbols, repeated lines and repeated words.
-    The quartiles come from documents that pass the base rules.  Groups with
-    under `min_group` of them use the merged sketches of their language, and
-    languages that small those of all documents.
+    The quartiles come from documents that pass the base rules.  They are blended
+    with the language's, and these with those of all documents, by a weight that
+    grows smoothly with the group's documents and is a half at `min_group`.
 
     Reads doc_id, text, lang and source, whatever other columns there are.  A
     null text has no words; a null lang or source is a group of its own.  Every
@@ -106,14 +127,9 @@ def rate_documents(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
         measured.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]),
         "quality_sketches",
     )
-    own = _limits(sketches, ["lang", "source"], "own").where(F.col("n") >= min_group).drop("n")
-    by_language = _limits(sketches, ["lang"], "by_language").where(F.col("n") >= min_group).drop("n")
-    overall = _limits(sketches.withColumn("all", F.lit(True)), ["all"], "overall").drop("n")
-    rated = (
-        measured.withColumn("all", F.lit(True))
-        .join(own, ["lang", "source"], "left").join(by_language, "lang", "left").join(overall, "all", "left")
-        .withColumn("limits", F.coalesce("own", "by_language", "overall"))
-    )
+    # Saved, so that the join with the documents knows how small the table is.
+    limits = checkpointed(_limits(sketches, min_group), "quality_limits")
+    rated = measured.join(limits, ["lang", "source"], "left")
     passes = ~F.col("base_failed")
     for m in MEASURES:
         passes = passes & F.col(m).between(F.col(f"limits.{m}.low"), F.col(f"limits.{m}.high"))

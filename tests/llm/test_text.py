@@ -38,6 +38,15 @@ def test_limits_follow_each_source(spark):
     assert left.columns == docs(spark, []).columns and left.count() == 2
 
 
+def test_small_sources_have_limits_of_their_own(spark):
+    prose = lambda i: " ".join(f"word{i}x{k}" for k in range(60))
+    marked = lambda i: " ".join(f"w{i}x{k} |" for k in range(60))
+    rows = [(i, prose(i), "en", "news") for i in range(400)] + [(1000 + i, marked(i), "en", "tables") for i in range(60)]
+    rows += [(2000, marked(2000), "en", "news"), (2001, marked(2001), "en", "one of its kind")]
+    kept = {r.doc_id: r.kept for r in quality_rules.rate_documents(docs(spark, rows)).collect()}
+    assert {i for i, k in kept.items() if not k} == {2000, 2001}
+
+
 def made_up(letters, n, seed):
     import random
 
