@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 BUDGET = 2048  # tokens in a window
 HISTORY = 256  # of them, at most so many for repeated turns
 TURN_TOKENS = 8  # what the marks around a turn cost
-# Words, digits and other signs: an estimate that needs no vocabulary.
-TOKEN = r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]"
+# Up to four Latin letters, or any other letter, digit or sign: an estimate on the safe side that needs no vocabulary.
+TOKEN = r"\p{IsLatin}{1,4}|[^\s\p{IsLatin}]"
 END = "</turn>\n"
 
 

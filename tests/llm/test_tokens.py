@@ -112,3 +112,10 @@ def test_windows_read_back_and_stay_in_budget(spark):
     first = windows.where("conv_id = 1").select("window", "n_repeated", "text", cost.alias("n")).orderBy("window").collect()
     assert len(first) > 5 and all("Be brief." in r.text and r.n <= 200 for r in first)
     assert all(r.n_repeated >= 1 for r in first[1:]) and any(r.n_repeated > 1 for r in first)
+
+
+def test_texts_without_spaces_count_by_their_letters(spark):
+    # Made-up turns, for this test only.
+    turns = [(c, i, ("user", "assistant")[i % 2], text) for c, text in ((1, "道路交通安全" * 50), (2, "ถนนปลอดภัย" * 30), (3, "abcdefgh" * 150)) for i in range(20)]
+    windows = chat_format.chat_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    assert all(windows.where(f"conv_id = {c}").count() > 2 for c in (1, 2, 3))
