@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.llm import exact_dedup, language_id, license_scan, packing, piece_encoding, quality_rules, simhash_dedup, token_counts
+from roadstats.llm import (
+    exact_dedup,
+    language_id,
+    license_scan,
+    packing,
+    piece_encoding,
+    quality_rules,
+    simhash_dedup,
+    target_sampling,
+    token_counts,
+    toxicity,
+    vector_codes,
+)
 from roadstats.llm import token_files as tokens
 from roadstats.sources.tables import scan_parquet, table_path
 from roadstats.workspace import run_folder
@@ -70,3 +82,24 @@ def encoded_pieces(spark: SparkSession, data_dir: str, model: str = "piece_bpe_3
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose notices documents contain."""
     return license_scan.license_matches(documents(spark, data_dir))
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as a code of 16 bytes, with its error and that of all embeddings of its label."""
+    codes, books = vector_codes.compress(scan_parquet(spark, table_path(data_dir, "embeddings")))
+    return vector_codes.label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    return target_sampling.resample(documents(spark, data_dir), scan_parquet(spark, table_path(data_dir, "benchmark")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of two thirds of them; the rest are held out."""
+    docs, labels = documents(spark, data_dir), scan_parquet(spark, table_path(data_dir, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.score_toxicity(docs, docs.where(~held_out), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
