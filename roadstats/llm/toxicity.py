@@ -45,7 +45,7 @@ PRONOUNS = frozenset(
     vosotros voce voi tuo tua""".split()
 )
 WORD = re.compile(r"[^\W\d_]+")
-HIDDEN = re.compile(r"(?<![\w@$])[\w@$](?:[^\W\d_]{0,12}[0-9@$!*.\-_]){1,12}[^\W\d_]{1,20}")
+HIDDEN = re.compile(r"(?<![\w@$])(?:[0-9@$]|[^\W\d_]{1,12}[0-9@$!*.\-_])(?:[^\W\d_]{0,12}[0-9@$!*.\-_]){0,12}[^\W\d_]{1,20}")
 SIGNS = str.maketrans("013457@$!", "oieastasi", "*.-_2689")
 MEASURES = [
     "insults", "likely", "very likely", "almost sure", "weight", "strongest", "near a pronoun", "pronouns", "capitals", "words in capitals",
