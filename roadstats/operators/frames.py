@@ -98,6 +98,26 @@ def _sampled_lights(lights: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
+def with_listed_colors(frames: DataFrame, column: str = "detections") -> DataFrame:
+    """`frames` whose detection lists also hold r, g, b of the pixel at each rounded box centre.
+
+    Lists and pixels are in one row, so nothing is joined or moved.  Colours are
+    null where the frame is broken or a box edge is missing.
+    """
+    side = lambda a, b, size: F.least(
+        F.greatest(((geo.round_half_even(a) + geo.round_half_even(b)) / 2.0).cast("int"), F.lit(0)), F.col(size) - 1
+    )
+    whole = frame_is_valid()
+
+    def colored(d: Column) -> Column:
+        at = side(d["y1"], d["y2"], "height").cast("bigint") * F.col("width") + side(d["x1"], d["x2"], "width")
+        start = at * F.col("nChannels") + 1
+        r, g, b = (F.when(whole, _byte_at(F.col("data"), start + F.when(F.col("nChannels") == 1, 0).otherwise(i))) for i in (2, 1, 0))
+        return d.withField("r", r).withField("g", g).withField("b", b)
+
+    return frames.withColumn(column, F.transform(column, colored))
+
+
 def sample_box_colors(objects: DataFrame, frames: DataFrame) -> DataFrame:
     """RGB of the frame pixel at each traffic light's rounded box centre.
 

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,18 +90,52 @@ def detect_objects(
     return valid.mapInPandas(_detect_batches(make_detector, float(threshold), sample_colors), schema)
 
 
+LISTED = T.ArrayType(
+    T.StructType([f for f in schemas.DETECTION_SCHEMA.fields if f.name in ("cls", "conf", "x1", "y1", "x2", "y2")])
+)
+
+
+def list_detections(
+    frames: DataFrame, make_detector: Callable[[], Detector], threshold: float = schemas.DETECTION_THRESHOLD
+) -> DataFrame:
+    """`frames` with a column `detections`: the model's list for each image, in its order.
+
+    Only pixels travel to the Python workers and only lists come back, so later
+    steps find both in one row.  Invalid frames get an empty list.
+    """
+
+    @F.arrow_udf(LISTED)
+    def detect(images: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        detector = make_detector()
+        for width, height, channels, data in images:
+            lists = []
+            for w, h, c, d in zip(*(x.to_pylist() for x in (width, height, channels, data)), strict=True):
+                if d is None:
+                    lists.append([])
+                    continue
+                pixels = np.frombuffer(d, np.uint8).reshape(h, w, c)
+                found = detector(np.repeat(pixels, 3, axis=2) if c == 1 else pixels[:, :, 2::-1])
+                lists.append([dict(zip(LISTED.elementType.names, map(float, x), strict=True)) | {"cls": int(x[0])} for x in found if x[1] >= threshold])
+            yield pa.array(lists, pa.list_(pa.struct([(f, pa.int32() if f == "cls" else pa.float64()) for f in LISTED.elementType.names])))
+
+    return frames.withColumn("detections", detect("width", "height", "nChannels", F.when(frame_is_valid(), F.col("data"))))
+
+
 def explode_detections(per_image: DataFrame, column: str = "detections") -> DataFrame:
     """Per-image detection lists as one row per object, in the detections layout.
 
     `column` holds an array of structs with cls, conf, x1, y1, x2, y2, in the
-    model's order; each element's position becomes det_idx.  Labels are left
-    null for `name_detections` to fill from the class map.
+    model's order; each element's position becomes det_idx.  Elements that carry a
+    det_idx or a label of their own keep it; other labels are left null for
+    `name_detections` to fill from the class map.
     """
-    exploded = per_image.select("image_id", F.posexplode(column).alias("det_idx", "_d"))
+    own = per_image.schema[column].dataType.elementType.names
+    exploded = per_image.select("image_id", F.posexplode(column).alias("_position", "_d"))
     return exploded.select(
         "image_id",
-        F.col("det_idx").cast("int").alias("det_idx"),
+        F.col("_d.det_idx" if "det_idx" in own else "_position").cast("int").alias("det_idx"),
         F.col("_d.cls").cast("int").alias("cls"),
-        F.lit(None).cast("string").alias("label"),
+        (F.col("_d.label") if "label" in own else F.lit(None)).cast("string").alias("label"),
         *[F.col(f"_d.{c}").cast("double").alias(c) for c in ("conf", "x1", "y1", "x2", "y2")],
+        *[F.col(f"_d.{c}").alias(c) for c in COLOR_COLUMNS if c in own],
     )

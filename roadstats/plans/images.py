@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats import schemas
 from roadstats.batches import append_rows
 from roadstats.functions.parsing import iso_text
 from roadstats.operators import detections as det
-from roadstats.operators.inference import detect_objects
+from roadstats.operators.inference import detect_objects, explode_detections
 from roadstats.operators import frames as fr
 from roadstats.operators import rules
+from roadstats.sources.images import scan_image_files
 from roadstats.workspace import checkpointed
 
 
@@ -89,3 +92,52 @@ def append_detected_violations(batch: DataFrame, table_path: str, batch_id: int
     `sources.tables.scan_detected_log` reads the table.
     """
     return append_rows(batch.select(*schemas.DETECTED_LOG_COLUMNS), table_path, batch_id)
+
+
+def process_image_folder(
+    spark: SparkSession,
+    folder: str,
+    detect: Callable[[DataFrame], DataFrame],
+    class_names: DataFrame,
+    table: str,
+    captures: DataFrame | None = None,
+    batch_id: int | None = None,
+) -> DataFrame:
+    """From a folder of image files to appended violations, with a row on what came of each file.
+
+    `detect` gets every file in the frames layout (`data` is null where it does
+    not decode) and adds the column `detections`, the model's list for each image;
+    `inference.list_detections` does so for a detector function.  `captures`
+    (image_id, Location, captured_at) tells where and when images were taken;
+    others have the default Location and their file's time.
+
+    The violations of all readable images are appended to the detected table at
+    `table` together or not at all.  Returns image_id, status ('unreadable',
+    'violations' or 'none'), n_objects and n_violations for every file.
+
+    Each file is decoded once: the colours of the lights are read where its pixels
+    are, and only the lists are kept.
+    """
+    readable = F.col("data").isNotNull()
+    found = fr.with_listed_colors(detect(scan_image_files(spark, folder)))
+    seen = found.select("image_id", "Location", "captured_at", readable.alias("readable"), F.when(readable, F.col("detections")).alias("detections"))
+    seen = checkpointed(seen, "seen-images")
+    if captures is not None:
+        known = captures.select("image_id", F.struct("Location", "captured_at").alias("known"))
+        place = [F.when(F.col("known").isNull(), F.col(c)).otherwise(F.col(f"known.{c}")).alias(c) for c in ("Location", "captured_at")]
+        seen = seen.join(known, "image_id", "left").select("image_id", *place, "readable", "detections")
+
+    detections = explode_detections(seen)
+    objects = materialized_objects(object_table(detections.select(*schemas.DETECTION_COLUMNS), class_names))
+    first = checkpointed(fr.first_red_from_colors(objects, detections))
+    row = F.struct(*log_columns()).alias("violation")
+    violations = checkpointed(rules.detect_violations(objects, seen, first).select("image_id", row), "image-violations")
+    append_detected_violations(violations.select("violation.*"), table, batch_id)
+
+    counted = violations.groupBy("image_id").agg(F.count("*").alias("n"))
+    n_violations = F.coalesce("n", F.lit(0).cast("bigint"))
+    status = F.when(~F.col("readable"), "unreadable").when(n_violations > 0, "violations").otherwise("none")
+    n_objects = F.when(F.col("detections").isNull(), 0).otherwise(F.size("detections"))
+    return seen.join(counted, "image_id", "left").select(
+        "image_id", status.alias("status"), n_objects.cast("bigint").alias("n_objects"), n_violations.alias("n_violations")
+    )

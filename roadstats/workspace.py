@@ -61,6 +61,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list:
     return [f.getPath() for f in found]
 
 
+def path_on_storage(spark: SparkSession, folder: str) -> str:
+    """The absolute path of `folder` on its storage, without scheme and host."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+
+
 def new_version(folder: str) -> str:
     """A subfolder of `folder` for one complete run; later versions sort after earlier ones."""
     return f"{folder.rstrip('/')}/version={time.time_ns():020d}"
