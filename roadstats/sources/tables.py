@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstats import schemas
@@ -46,6 +47,10 @@ def scan_detected_log(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, f"{path}/*.parquet").select(*schemas.DETECTED_LOG_COLUMNS).union(appended)
 
 
+def _csv_options(reader, schema: T.StructType, multi_line: bool):
+    return reader.schema(schema).option("header", True).option("mode", "PERMISSIVE").option("multiLine", multi_line).option("escape", '"')
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_FEED_SCHEMA, multi_line: bool = False
 ) -> DataFrame:
@@ -53,14 +58,21 @@ def scan_csv(
 
     `multi_line` allows line breaks inside quoted cells, at the price of one task for each file.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return _csv_options(spark.read, schema, multi_line).csv(path)
+
+
+def stream_csv(
+    spark: SparkSession, landing: str, schema: T.StructType = schemas.RAW_FEED_SCHEMA, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Headed CSV files as they land in a folder, read as by `scan_csv` with line breaks inside quoted cells.
+
+    Files land whole, so each can be read by a task of its own.  Empty text is null, quoted or not.
+    """
+    reader = _csv_options(spark.readStream, schema, multi_line=True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return reader.csv(landing).withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
 
 
 class Tables:

@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from roadstats import schemas
 from roadstats.operators import cleaning
 from roadstats.batches import read_batches, write_batch
+from roadstats.sources.tables import scan_optional, stream_csv
+from roadstats.workspace import latest_version, matching_paths, new_version
+
+WHOLE = "whole"  # marks a table that holds all files of its first run
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -50,11 +54,37 @@ def stream_clean_violations(
     Runs until all available input is processed.  The Parquet file sink
     records each committed batch in its own log, so output is exactly once.
     """
-    clean = cleaning.clean_violations(
-        cleaning.ingest_violation_feed(read_feed_stream(spark, landing, max_files_per_trigger))
-    )
+    _append_clean(read_feed_stream(spark, landing, max_files_per_trigger), table, checkpoint)
+
+
+def clean_csv_feed(
+    spark: SparkSession, landing: str, out: str, from_start: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Cleans the feed's CSV files that have landed since the last run; returns the whole clean table.
+
+    A run that stopped goes on where it was, and no file is read twice.
+    `from_start` cleans all files again into a new table, which takes the place of
+    the earlier one once it holds them all.  `out` keeps the tables and progress;
+    `stored_csv_feed` reads the table that holds.
+    """
+    started = sorted(p.toString() for p in matching_paths(spark, f"{out.rstrip('/')}/version=*"))
+    version = started[-1] if started and not from_start else new_version(out)
+    _append_clean(stream_csv(spark, landing, max_files_per_trigger=max_files_per_trigger), f"{version}/clean", f"{version}/progress")
+    if not matching_paths(spark, f"{version}/{WHOLE}/_SUCCESS"):
+        spark.range(0).write.mode("overwrite").parquet(f"{version}/{WHOLE}")
+    return stored_csv_feed(spark, out)
+
+
+def stored_csv_feed(spark: SparkSession, out: str) -> DataFrame:
+    """The clean table that `clean_csv_feed` keeps in `out`; empty before its first run ended."""
+    version = latest_version(spark, out, WHOLE)
+    return scan_optional(spark, f"{version or out}/clean", schemas.VIOLATION_SCHEMA)
+
+
+def _append_clean(feed: DataFrame, table: str, checkpoint: str) -> None:
     query = (
-        clean.writeStream.format("parquet")
+        cleaning.clean_violations(cleaning.ingest_violation_feed(feed))
+        .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
