@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadstats import schemas
 from roadstats.functions import calendar
 from roadstats.functions.parsing import parse_feed_timestamp, parse_iso_timestamp
-from roadstats.operators import cleaning, combine, counts, explore, filters, hotspots as hot
+from roadstats.operators import cleaning, combine, counts, explore, filters, hotspots as hot, matching, zones
 from roadstats.sinks.files import write_verified_parquet
 from roadstats.sources.tables import Tables, scan_csv
 from roadstats.workspace import run_folder
@@ -118,6 +118,11 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_camera_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest feed report of each camera-derived violation, to judge what is counted twice."""
+    return matching.match_camera_to_feed(read_detected_log(spark, data_dir), clean_feed(spark, data_dir))
+
+
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined(spark, data_dir)
 
@@ -200,6 +205,11 @@ def hotspots_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.hotspots_by_window(hour_window(spark, data_dir))
 
 
+def hotspot_changes(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """Which locations became hotspots, stayed or ceased to be, against the period before."""
+    return hot.hotspot_changes(combined(spark, data_dir), **chosen)
+
+
 def approx_location_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.approx_location_count_quantiles(timed_clean(spark, data_dir))
 
@@ -264,6 +274,13 @@ def geo_density(spark: SparkSession, data_dir: str, cell: float = 0.01, **chosen
     return explore.geo_density(rows, cell)
 
 
+def hotspot_zones(spark: SparkSession, data_dir: str, cell: float = 0.01, **chosen) -> DataFrame:
+    """Dense cells of the density map, joined into zones where they touch."""
+    rows = combined(spark, data_dir).filter(filters.filter_test(**chosen))
+    on_map = [F.abs(F.col(c)) < float("inf") for c in ("Latitude", "Longitude")]
+    return zones.hotspot_zones(explore.geo_density(rows.filter(on_map[0] & on_map[1]), cell))
+
+
 
 # --- the same results in SQL, for DuckDB over the same tables --------------
 
@@ -499,3 +516,46 @@ SELECT CAST(floor(Latitude / 0.01) AS BIGINT) AS lat_cell, CAST(floor(Longitude
        COUNT(*) AS Count
 FROM filtered WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL GROUP BY 1, 2
 """
+
+HOTSPOT_CHANGES_SQL = COMBINED_VIOLATIONS_CTE + """
+, last AS (SELECT MAX(CAST(Timestamp AS DATE)) AS day FROM combined),
+periods AS (
+    SELECT Location, COUNT(*) FILTER (CAST(Timestamp AS DATE) > day - 28) AS now, COUNT(*) FILTER (CAST(Timestamp AS DATE) <= day - 28) AS before
+    FROM filtered, last WHERE CAST(Timestamp AS DATE) > day - 56 GROUP BY 1
+),
+judged AS (
+    SELECT *, now > (SELECT AVG(now) FROM periods WHERE now > 0) AS hot, before > (SELECT AVG(before) FROM periods WHERE before > 0) AS was_hot
+    FROM periods
+)
+SELECT Location, now AS current_count, before AS previous_count, now - before AS change,
+       CASE WHEN hot AND was_hot THEN 'lasting' WHEN hot THEN 'new' WHEN was_hot THEN 'ended' ELSE 'none' END AS status
+FROM judged
+"""
+
+HOTSPOT_ZONES_SQL = COMBINED_VIOLATIONS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, cells AS (
+    SELECT CAST(floor(Latitude / 0.01) AS BIGINT) AS y, CAST(floor(Longitude / 0.01) AS BIGINT) AS x, COUNT(*) AS n
+    FROM filtered WHERE isfinite(Latitude) AND isfinite(Longitude) GROUP BY 1, 2
+),
+dense AS (SELECT * FROM cells WHERE n > (SELECT AVG(n) FROM cells)),
+reached AS (
+    SELECT y, x, y AS fy, x AS fx FROM dense
+    UNION
+    SELECT d.y, d.x, r.fy, r.fx FROM reached r JOIN dense d ON abs(d.y - r.y) <= 1 AND abs(d.x - r.x) <= 1
+),
+zones AS (SELECT y, x, MIN((fy, fx)) AS zone FROM reached GROUP BY 1, 2)
+SELECT zone[1] AS lat_cell, zone[2] AS lon_cell, COUNT(*) AS n_cells, CAST(SUM(n) AS BIGINT) AS Total_Violations
+FROM zones JOIN dense USING (y, x) GROUP BY zone
+"""
+
+MATCH_CAMERA_TO_FEED_SQL = COMBINED_VIOLATIONS_CTE + """
+, numbered AS (SELECT row_number() OVER () AS i, * FROM detected),
+fits AS (
+    SELECT i, MIN((abs(epoch_us(c.Timestamp) - epoch_us(d.Timestamp)), c.Timestamp, c.Violation_ID)) AS best
+    FROM numbered d JOIN timed c ON c.Location = d.Location
+     AND (c.Violation_Type, d.Violation_Type) IN (('No Helmet', 'No Helmet'), ('Red Light', 'Red Light Jumping'))
+    WHERE d.Timestamp IS NOT NULL GROUP BY 1
+)
+SELECT Violation_ID, Timestamp, Location, Violation_Type, best[3] AS feed_id, best[2] AS feed_time, best[1] / 1000000 AS gap_seconds
+FROM numbered LEFT JOIN fits USING (i)
+"""

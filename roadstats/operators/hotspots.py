@@ -8,15 +8,18 @@ they are computed once and checkpointed rather than read from the input twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.operators.counts import TOTAL, largest_first
+from roadstats.operators.filters import severity_test, type_test
 from roadstats.workspace import checkpointed
 
 QUANTILES = (0.5, 0.9, 0.99)
+PERIOD = dt.timedelta(days=28)
 
 
 def location_counts(timed: DataFrame) -> DataFrame:
@@ -94,3 +97,43 @@ def approx_distinct_locations_per_day(timed: DataFrame, rsd: float | None = None
         pairs = timed.select(day, "Location").distinct()
         counted = pairs.groupBy("Date").agg(F.count("Location").alias("n_locations"))
     return counted.orderBy("Date")
+
+
+def hotspot_changes(
+    violations: DataFrame,
+    types: Sequence[str] | None = None,
+    lo: int = 1,
+    hi: int = 5,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Each location's count from `start` to `end` beside that of the equally long period before.
+
+    `end` is by default the last date of all `violations`, `start` 27 days earlier.
+    A location is a hotspot of a period if its count is above the mean of the
+    locations with rows in it; `status` says whether it is one now only ('new'),
+    was one before only ('ended'), both ('lasting') or neither ('none').  Types and
+    severities are chosen as on the dashboard.
+
+    The rows are read once, for a count of each location and day; the last date and
+    both periods come from those.
+    """
+    chosen = F.count_if(type_test(types) & severity_test(lo, hi)).alias("n")
+    daily = checkpointed(violations.groupBy("Location", F.to_date("Timestamp").alias("Date")).agg(chosen), "daily-counts")
+    end = end or daily.agg(F.max("Date")).first()[0]
+    start = start or (end and end - PERIOD + dt.timedelta(days=1))
+    if end and start > end:
+        raise ValueError("the period ends before it starts")
+    before = start and start - (end - start) - dt.timedelta(days=1)
+
+    within = lambda a, b: F.col("Date").between(F.lit(a).cast("date"), F.lit(b).cast("date"))
+    total = lambda test, name: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).alias(name)
+    now = within(start, end)
+    counts = daily.where((F.col("n") > 0) & within(before, end)).groupBy("Location")
+    counts = checkpointed(counts.agg(total(now, "current_count"), total(~now, "previous_count")), "period-counts")
+    means = counts.agg(*[F.avg(F.nullif(F.col(c), F.lit(0))).alias(f"mean_{c}") for c in ("current_count", "previous_count")])
+    hot, was_hot = (F.coalesce(F.col(c) > F.col(f"mean_{c}"), F.lit(False)) for c in ("current_count", "previous_count"))
+    status = F.when(hot & was_hot, "lasting").when(hot, "new").when(was_hot, "ended").otherwise("none")
+    change = F.col("current_count") - F.col("previous_count")
+    # The means are a single row.
+    return counts.crossJoin(F.broadcast(means)).select("Location", "current_count", "previous_count", change.alias("change"), status.alias("status"))
