@@ -9,9 +9,11 @@ from roadstats.operators import detections as det
 from roadstats.operators import frames as fr
 from roadstats.operators import rules, spatial
 from roadstats.plans import images
-from roadstats.schemas import DEFAULT_IMAGE_LOCATION
+from roadstats.schemas import DEFAULT_IMAGE_LOCATION, FRAME_SCHEMA
+from roadstats.sources.buckets import read_bucketed, write_bucketed
 from roadstats.sources.images import scan_images
-from roadstats.sources.tables import Tables, scan_detected_log
+from roadstats.sources.tables import Tables, scan_detected_log, scan_parquet, table_path
+from roadstats.workspace import run_folder
 
 
 def objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,17 @@ def sample_box_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.sample_box_colors(saved_objects(spark, data_dir), Tables(spark, data_dir).frames())
 
 
+def stored_frame_colors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stores the frames in buckets of their image and samples the light colours there, without moving pixels.
+
+    With `out` as <folder>/frames.buckets, all jobs over that folder use the stored frames.
+    """
+    out = out or run_folder(spark, "stored_frame_colors") + "/frames.buckets"
+    if read_bucketed(spark, out) is None:
+        write_bucketed(scan_parquet(spark, table_path(data_dir, "frames"), FRAME_SCHEMA), out, "image_id")
+    return fr.sample_box_colors(saved_objects(spark, data_dir), read_bucketed(spark, out))
+
+
 def red_lights(spark: SparkSession, data_dir: str) -> DataFrame:
     return fr.red_lights(sample_box_colors(spark, data_dir))
 
@@ -391,3 +404,5 @@ SELECT nullif(regexp_extract(f.image_id, '^(cam[0-9]+)/', 1), '') AS camera, CAS
 FROM frames f LEFT JOIN found ON f.image_id = found.image_id
 GROUP BY 1, 2
 """
+
+STORED_FRAME_COLORS_SQL = SAMPLE_BOX_COLORS_SQL

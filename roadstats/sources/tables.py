@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from roadstats import schemas
 from roadstats.batches import read_batches
+from roadstats.sources.buckets import read_bucketed
 from roadstats.workspace import matching_paths
 
 
@@ -92,7 +93,8 @@ class Tables:
         return scan_detected_log(self.spark, self.path("detected_log"))
 
     def frames(self) -> DataFrame:
-        return scan_parquet(self.spark, self.path("frames"), schemas.FRAME_SCHEMA)
+        """The frames; as stored in buckets of image_id, if the folder has them so (`frames.buckets`)."""
+        return read_bucketed(self.spark, f"{self.root.rstrip('/')}/frames.buckets") or scan_parquet(self.spark, self.path("frames"), schemas.FRAME_SCHEMA)
 
     def detections(self) -> DataFrame:
         return scan_parquet(self.spark, self.path("detections"), schemas.DETECTION_SCHEMA)
