@@ -11,6 +11,7 @@ what a stopped try left behind is never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,10 +26,10 @@ def complete_batches(spark: SparkSession, table: str, batch_id: int | str = "*")
     return list({p.getParent().toString(): p.toString() for p in attempts}.values())
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Writes one batch's rows unless that batch is already complete."""
     if not complete_batches(rows.sparkSession, table, batch_id):
-        rows.write.parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        rows.write.parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}", partitionBy=list(partition_by) or None)
 
 
 def append_rows(rows: DataFrame, table: str, batch_id: int | None = None) -> bool:

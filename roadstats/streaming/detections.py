@@ -5,6 +5,9 @@ rider.  So arrived detections are kept in a table, and when a batch brings rows
 of an image, that image is judged again from all its rows.  Each verdict holds
 all of the image's violations, or says that it has none, and readers take the
 latest verdict of each image.  A list logged twice only repeats a verdict.
+
+Arrived detections are kept in parts by a hash of their image, so a batch reads
+again only the parts that hold its own images, however long the history is.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from roadstats.plans import images
 from roadstats.batches import read_batches, write_batch
 from roadstats.workspace import checkpointed
 
+PARTS = 512
+ARRIVED_SCHEMA = T.StructType([*schemas.DETECTION_SCHEMA.fields, T.StructField("part", T.IntegerType())])
 VERDICT_SCHEMA = T.StructType(
     [T.StructField("image_id", T.StringType()), T.StructField("violation", schemas.DETECTED_LOG_SCHEMA)]
 )
@@ -39,10 +44,14 @@ def stream_detect_violations(
     arrived, verdicts = f"{table}/arrived", f"{table}/verdicts"
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, arrived, batch_id)
-        known = read_batches(batch.sparkSession, arrived, schemas.DETECTION_SCHEMA)
-        touched = checkpointed(known.where(F.col("batch_id") == batch_id).select("image_id").distinct(), "touched_images")
-        whole = known.drop("batch_id").join(touched, "image_id", "left_semi").select(*schemas.DETECTION_COLUMNS)
+        part = F.pmod(F.xxhash64("image_id"), F.lit(PARTS)).cast("int")
+        write_batch(batch.withColumn("part", part).repartition("part"), arrived, batch_id, partition_by=["part"])
+        known = read_batches(batch.sparkSession, arrived, ARRIVED_SCHEMA)
+        new = known.where(F.col("batch_id") == batch_id)
+        touched = checkpointed(new.select("image_id").distinct(), "touched_images")
+        parts = [r["part"] for r in new.select("part").distinct().collect()]  # PARTS at most
+        held = known.where(F.col("part").isin(parts) | F.col("part").isNull())  # null: stored before there were parts
+        whole = held.join(touched, "image_id", "left_semi").select(*schemas.DETECTION_COLUMNS)
         found = images.violations_by_image(frames.join(touched, "image_id", "left_semi"), whole, class_names)
         write_batch(touched.join(found, "image_id", "left").select(*VERDICT_SCHEMA.names), verdicts, batch_id)
 

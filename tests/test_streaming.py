@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 from collections import Counter
 
@@ -86,6 +87,30 @@ def test_late_helmet_clears_its_rider(spark, scratch):
     assert seen == [["No Helmet"], []]
 
 
+def test_a_batch_reads_only_the_parts_of_its_images(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "detected", "ckpt"))
+    frames = spark.createDataFrame([(f"i{k}", "L", dt.datetime(2024, 3, 1), 10, 10, 3, None) for k in range(9)], schemas.FRAME_SCHEMA)
+    names = spark.createDataFrame([(0, "person"), (3, "motorcycle")], schemas.CLASS_NAME_SCHEMA)
+    motorcycle, rider = (0, 3, None, 0.9, 0.0, 0.0, 9.0, 9.0), (1, 0, None, 0.9, 2.0, 2.0, 6.0, 6.0)
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schemas.DETECTION_SCHEMA).write.parquet(os.path.join(landing, name))
+        detection_stream.stream_detect_violations(spark, landing + "/*", frames, names, table, ckpt)
+
+    land("first", [(f"i{k}", *motorcycle) for k in range(9)])
+    kept = spark.range(1).select(F.pmod(F.xxhash64(F.lit("i4")), F.lit(detection_stream.PARTS)).alias("part")).first().part
+    parts = glob.glob(f"{table}/arrived/batch_id=0/*/part=*")
+    for folder in parts:
+        if not folder.endswith(f"/part={kept}"):
+            for file in glob.glob(f"{folder}/*.parquet"):
+                with open(file, "wb") as fh:
+                    fh.write(b"unreadable on purpose, for this test")
+                os.rename(f"{folder}/.{os.path.basename(file)}.crc", f"{scratch}/{os.path.basename(file)}.crc")
+    land("second", [("i4", *rider)])
+    assert len(parts) > 5
+    assert [(r.Violation_Type, r.Location) for r in detection_stream.read_detected_stream_table(spark, table).collect()] == [("No Helmet", "L")]
+
+
 def test_half_written_batch_is_ignored_and_replayed(spark, scratch):
     table, rows = os.path.join(scratch, "t"), spark.range(3)
     rows.write.parquet(os.path.join(table, "batch_id=0", "attempt=stopped"))
