@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstats.jobs.violations import clean_feed
+from roadstats.jobs.violations import COMBINED_VIOLATIONS_CTE, clean_feed, read_detected_log
 from roadstats.operators import cleaning, combine
 from roadstats.operators.counts import TOTAL
-from roadstats.plans import reports
+from roadstats.plans import reports, updates
 from roadstats.sinks.files import write_verified_parquet
 from roadstats.sources.tables import Tables
 from roadstats.workspace import latest_version, new_version, run_folder
@@ -48,3 +48,25 @@ def stored_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no complete run in {out}")
     return spark.read.parquet(f"{version}/{name}")
+
+
+def update_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the reports kept in `out` up to date with the feed, and return how the hotspot figures moved by date."""
+    return updates.update_reports(Tables(spark, data_dir).violation_feed(), read_detected_log(spark, data_dir), out or run_folder(spark, "update_reports"))
+
+
+UPDATE_REPORTS_SQL = COMBINED_VIOLATIONS_CTE.replace("FROM violation_feed", ", received_at FROM violation_feed", 1).replace(
+    "SELECT * FROM clean UNION ALL", "SELECT * EXCLUDE received_at FROM clean UNION ALL", 1
+) + """
+, dates AS (SELECT CAST(received_at AS DATE) AS landed_on, COUNT(*) AS n_new FROM violation_feed GROUP BY 1),
+history AS (
+    SELECT landed_on, Location, COUNT(*) AS n FROM dates JOIN timed ON CAST(received_at AS DATE) <= landed_on GROUP BY 1, 2
+),
+totals AS (
+    SELECT landed_on, SUM(n) AS total, COUNT(*) AS places, AVG(n) AS mean, MIN((-n, Location IS NULL, Location))[3] AS top_location
+    FROM history GROUP BY 1
+)
+SELECT landed_on, n_new, CAST(COALESCE(total, 0) AS BIGINT) AS Total_Violations, COALESCE(places, 0) AS n_locations,
+       (SELECT COUNT(*) FROM history h WHERE h.landed_on = dates.landed_on AND n > mean) AS n_hotspots, top_location
+FROM dates LEFT JOIN totals USING (landed_on)
+"""

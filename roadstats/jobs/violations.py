@@ -281,7 +281,6 @@ def hotspot_zones(spark: SparkSession, data_dir: str, cell: float = 0.01, **chos
     return zones.hotspot_zones(explore.geo_density(rows.filter(on_map[0] & on_map[1]), cell))
 
 
-
 # --- the same results in SQL, for DuckDB over the same tables --------------
 
 # Clean feed rows and the stored detected rows, combined; shared by the checks below.

@@ -1,11 +1,9 @@
 """The core and hotspot report sets, each computed in one pass over its input.
 
-Every input row emits one (report, k1, k2) key per report it feeds; a single
-grouped count with a map-side partial step then produces all reports at once,
-so the input is scanned once and shuffled once however many reports there are.
-Small post-steps (zero-filled cross table, top five, above-mean filter) work on
-the aggregated rows only, which are computed once and checkpointed so that no
-post-step re-reads the input.
+Rows are counted once by location, type, hour and weekday, with a map-side partial
+step.  That small cube holds all that the reports need: each of its cells then feeds
+every report, so the rows themselves are scanned and counted once however many
+reports there are, and the cubes of separate batches can be added up.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from roadstats.operators.hotspots import above_mean
 from roadstats.sinks.files import write_reports
 from roadstats.workspace import checkpointed
 
+DAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 STACKED_COLUMNS = ["report", "k1", "k2", TOTAL]
 
 
@@ -30,12 +29,19 @@ def _key(report: str, k1: F.Column, k2: F.Column | None = None) -> F.Column:
     )
 
 
-def _stacked_counts(df: DataFrame, keys: list[F.Column]) -> DataFrame:
+def count_cube(violations: DataFrame, *more: str) -> DataFrame:
+    """Rows counted as `n` by Location, Violation_Type, Hour and Weekday (1 is Sunday), and by `more` columns."""
+    ts = F.col("Timestamp")
+    keys = [*more, "Location", "Violation_Type", F.hour(ts).alias("Hour"), F.dayofweek(ts).alias("Weekday")]
+    return violations.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _stacked_counts(cube: DataFrame, keys: list[F.Column]) -> DataFrame:
     counted = (
-        df.select(F.explode(F.array(*keys)).alias("_k"))
-        .select("_k.report", "_k.k1", "_k.k2")
+        cube.select("n", F.explode(F.array(*keys)).alias("_k"))
+        .select("n", "_k.report", "_k.k1", "_k.k2")
         .groupBy("report", "k1", "k2")
-        .agg(F.count(F.lit(1)).alias(TOTAL))
+        .agg(F.sum("n").alias(TOTAL))
     )
     return checkpointed(counted)
 
@@ -45,18 +51,24 @@ def _top(rows: DataFrame, n: int) -> DataFrame:
 
 
 def core_report_rows(combined: DataFrame, top_n: int = 5) -> DataFrame:
-    """The six core reports over the combined violations, stacked as (report, k1, k2, count).
+    """The six core reports over the combined violations, stacked as (report, k1, k2, count)."""
+    return core_reports_of(count_cube(combined), top_n)
+
+
+def core_reports_of(cube: DataFrame, top_n: int = 5) -> DataFrame:
+    """The six core reports from the counts of `count_cube`.
 
     agg_by_hour, agg_by_dow, agg_by_type, xtab_type_by_hour (every type x 24
     hours, zeros included), agg_by_location and top_locations.
     """
-    ts = F.col("Timestamp")
-    hour = F.hour(ts)
+    hour, weekday = F.col("Hour"), F.col("Weekday")
+    # Tested first: element_at takes a null position for one that is never null.
+    day = F.when(weekday.isNotNull(), F.element_at(F.array(*map(F.lit, DAYS)), weekday))
     counted = _stacked_counts(
-        combined,
+        cube,
         [
             _key("agg_by_hour", hour),
-            _key("agg_by_dow", F.date_format(ts, "E")),
+            _key("agg_by_dow", day),
             _key("agg_by_type", F.col("Violation_Type")),
             _key("xtab_type_by_hour", F.col("Violation_Type"), hour),
             _key("agg_by_location", F.col("Location")),
@@ -80,16 +92,20 @@ def core_report_rows(combined: DataFrame, top_n: int = 5) -> DataFrame:
 
 
 def hotspot_report_rows(timed: DataFrame, width: int = 3) -> DataFrame:
-    """The five hotspot reports over timed clean violations, stacked.
+    """The five hotspot reports over timed clean violations, stacked."""
+    return hotspot_reports_of(count_cube(timed), width)
+
+
+def hotspot_reports_of(cube: DataFrame, width: int = 3) -> DataFrame:
+    """The five hotspot reports from the counts of `count_cube`, of timed rows only.
 
     violations_by_3hr_window, violations_by_daytype, type_vs_timewindow,
     violations_by_location and hotspots (locations above the mean count).
     """
-    ts = F.col("Timestamp")
-    window = window_start(F.hour(ts), width)
-    day = F.when(F.dayofweek(ts).isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    window = window_start(F.col("Hour"), width)
+    day = F.when(F.col("Weekday").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
     counted = _stacked_counts(
-        timed,
+        cube,
         [
             _key("violations_by_3hr_window", window),
             _key("violations_by_daytype", day),

@@ -7,7 +7,7 @@ import pytest
 
 from tests.oracle import compare
 
-MODULES = ["violations", "reports", "exports", "detection", "quality"]
+MODULES = ["violations", "reports", "exports", "detection", "quality", "refresh"]
 
 
 def _pairs():
