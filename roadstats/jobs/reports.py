@@ -9,16 +9,16 @@ from roadstats.plans import dashboard, reports
 from roadstats.workspace import run_folder
 
 
-def core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six core reports over the combined table, each written to its own folder."""
+def core_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Six core reports over the combined table, each written to its own folder in `out`, replacing earlier ones."""
     stacked = reports.core_report_rows(combined(spark, data_dir))
-    return reports.write_report_set(stacked, run_folder(spark, "core_reports"), mode="overwrite")
+    return reports.write_report_set(stacked, out or run_folder(spark, "core_reports"), mode="overwrite")
 
 
-def hotspot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hotspot reports over timed clean rows, each written to its own folder."""
+def hotspot_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Five hotspot reports over timed clean rows, each written to its own folder in `out`, replacing earlier ones."""
     stacked = reports.hotspot_report_rows(timed_clean(spark, data_dir))
-    return reports.write_report_set(stacked, run_folder(spark, "hotspot_reports"), mode="overwrite")
+    return reports.write_report_set(stacked, out or run_folder(spark, "hotspot_reports"), mode="overwrite")
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str, n: int = 5, cell: float = 0.01, **chosen) -> DataFrame:

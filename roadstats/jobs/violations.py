@@ -75,10 +75,10 @@ def keep_valid_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.keep_valid_types(filled).select(*RAW_SIX)
 
 
-def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the feed, writes the clean table and returns it as read back and verified."""
-    out = run_folder(spark, "clean_violations") + "/clean"
-    return write_verified_parquet(clean_feed(spark, data_dir), out, mode="overwrite")
+def clean_violations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Cleans the feed into the table `clean` in `out`, replacing an earlier one, and returns it as read back and verified."""
+    out = out or run_folder(spark, "clean_violations")
+    return write_verified_parquet(clean_feed(spark, data_dir), f"{out}/clean", mode="overwrite")
 
 
 def clean_csv_feed(spark: SparkSession, csv_path: str, out: str, multi_line: bool = False) -> DataFrame:
@@ -87,11 +87,11 @@ def clean_csv_feed(spark: SparkSession, csv_path: str, out: str, multi_line: boo
     return write_verified_parquet(cleaning.clean_violations(feed), out, mode="overwrite")
 
 
-def rejected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the quarantined feed rows beside the clean table and returns them."""
-    folder = run_folder(spark, "clean_violations")
+def rejected_feed_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes the quarantined feed rows to the table `rejected` in `out`, beside the clean table, and returns them."""
+    out = out or run_folder(spark, "clean_violations")
     rejected = cleaning.rejected_feed_rows(Tables(spark, data_dir).violation_feed())
-    return write_verified_parquet(rejected, folder + "/rejected", mode="overwrite")
+    return write_verified_parquet(rejected, f"{out}/rejected", mode="overwrite")
 
 
 def preview_violations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

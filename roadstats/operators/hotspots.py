@@ -104,8 +104,8 @@ def hotspot_changes(
     types: Sequence[str] | None = None,
     lo: int = 1,
     hi: int = 5,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
 ) -> DataFrame:
     """Each location's count from `start` to `end` beside that of the equally long period before.
 
@@ -120,6 +120,7 @@ def hotspot_changes(
     """
     chosen = F.count_if(type_test(types) & severity_test(lo, hi)).alias("n")
     daily = checkpointed(violations.groupBy("Location", F.to_date("Timestamp").alias("Date")).agg(chosen), "daily-counts")
+    start, end = (dt.date.fromisoformat(x) if isinstance(x, str) else x for x in (start, end))
     end = end or daily.agg(F.max("Date")).first()[0]
     start = start or (end and end - PERIOD + dt.timedelta(days=1))
     if end and start > end:

@@ -111,3 +111,16 @@ def test_report_set_writes_one_folder_per_report(spark, scratch):
     )]
     xtab = back.filter(F.col("report") == "xtab_type_by_hour")
     assert xtab.count() == 3 * 24
+
+
+def test_jobs_replace_their_earlier_output(spark, scratch, data_root):
+    from roadstats.jobs import reports, violations
+
+    small, odd = os.path.join(data_root, "sf0.001"), os.path.join(data_root, "odd")
+    for job, table in ((violations.clean_violations, "clean"), (violations.rejected_feed_rows, "rejected"), (reports.hotspot_reports, None)):
+        out = scratch if table else os.path.join(scratch, "hotspots")
+        first = job(spark, small, out).count()
+        second = job(spark, odd, out).count()
+        stored = spark.read.parquet(os.path.join(out, table) if table else out)
+        assert first != second and stored.count() == second
+    assert {"clean", "rejected"} <= set(os.listdir(scratch))

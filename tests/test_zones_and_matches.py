@@ -85,7 +85,7 @@ def test_hotspots_of_two_periods(spark):
         rows += [violation(place, at(0) + dt.timedelta(days=d), place) for d, n in ((10, now), (9, before)) for _ in range(n)]
     rows += [violation("x", at(0) + dt.timedelta(days=8), "earlier"), violation("x", None, "untimed"), ("x", at(20_000), "mild", "No Helmet", None, 0, None, None)]
     table, day = spark.createDataFrame(rows, schemas.VIOLATION_SCHEMA), dt.date(2024, 3, 11)
-    found = hotspot_changes(table, start=day, end=day)
+    found = hotspot_changes(table, start="2024-03-11", end=day)
     assert {(r.Location, r.current_count, r.previous_count, r.change, r.status) for r in found.collect()} == {
         ("new", 9, 1, 8, "new"), ("ended", 0, 8, -8, "ended"), ("lasting", 7, 7, 0, "lasting"), (None, 1, 1, 0, "none"), ("quiet", 1, 0, 1, "none"),
     }
