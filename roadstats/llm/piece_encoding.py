@@ -26,7 +26,7 @@ MARK = "▁"  # stands for a space, and is put in front of every text
 # No piece joins letters with other signs, so a word may be cut there: fewer distinct words remain.
 OTHER = r"\W\d_²"
 WORD = re.compile(f"{MARK}*(?:[^{OTHER}]+|(?:(?!{MARK})[{OTHER}])+)|{MARK}+")
-REMEMBERED = 250_000  # words, and pairs of pieces, until either memory starts afresh
+REMEMBERED = 250_000  # words, pairs of pieces, and steps, until the memory of each starts afresh
 GROUP_CHARS = 1_000_000
 
 
@@ -44,8 +44,9 @@ class PieceEncoder:
             raise ValueError(f"{path} is not a byte-pair model whose pieces lie within words")
         self.bytes = {bytes([int(m.id_to_piece(i)[3:5], 16)]): i for i in ids if m.is_byte(i)}
         self.unknown = m.unk_id()
-        # Every ending of a piece, with the piece's id where it is a whole one.
-        self.endings = dict.fromkeys((p[i:] for p in self.ids for i in range(1, len(p))), -1) | self.ids
+        # While a word is read, its longest ending with which a piece begins tells all pieces that end there.
+        self.beginnings = {p[:i] for p in self.ids for i in range(len(p) + 1)}
+        self.steps: dict[str, tuple[str, tuple]] = {}
         spelled = {i: b for b, i in self.bytes.items()} | {i: p.replace(MARK, " ").encode() for p, i in self.ids.items()}
         self.spelling = [spelled.get(i, b" \xe2\x81\x87 " if i == self.unknown else b"") for i in ids]
         # The number after the last id stands for what no piece merges with: a word's start, or a character without a piece.
@@ -70,20 +71,26 @@ class PieceEncoder:
         texts = [self.pieces[i] for i in (before, piece) if i < self.size]
         return self._merged("".join(texts)) == texts
 
-    def _extend(self, word: str, last: list[int]) -> None:
+    def _step(self, read: str) -> tuple[str, tuple]:
+        """The ending to go on from after `read`, and length and id of the pieces that end there, longest first."""
+        while read not in self.beginnings:
+            read = read[1:]
+        return read, tuple((len(read) - i, self.ids[read[i:]]) for i in range(len(read)) if read[i:] in self.ids)
+
+    def _extend(self, word: str, last: list[int], endings: list[str]) -> None:
         """Carry the forward pass on to the end of `word`; last[i] is the last piece of its first i letters."""
-        endings, fits = self.endings, self.fits
+        steps, fits = self.steps, self.fits
         for end in range(len(last), len(word) + 1):
-            found, start = [], end - 1
-            while start >= 0 and (piece := endings.get(word[start:end])) is not None:
-                if piece >= 0:
-                    found.append((start, piece))
-                start -= 1
-            for start, piece in reversed(found):
-                pair = last[start] * self.size + piece
+            read = endings[-1] + word[end - 1]
+            step = steps.get(read)
+            if step is None:
+                step = steps[read] = self._step(read)
+            endings.append(step[0])
+            for length, piece in step[1]:
+                pair = last[end - length] * self.size + piece
                 fit = fits.get(pair)
                 if fit is None:
-                    fit = fits[pair] = self._follows(last[start], piece)
+                    fit = fits[pair] = self._follows(last[end - length], piece)
                 if fit:
                     last.append(piece)
                     break
@@ -97,14 +104,17 @@ class PieceEncoder:
     def _learn(self, words: list[str]) -> None:
         if len(self.fits) > REMEMBERED:
             self.fits = {}
-        before, last = "", [self.size]
+        if len(self.steps) > REMEMBERED:
+            self.steps = {}
+        before, last, endings = "", [self.size], [""]
         for word in sorted(words):
             if MARK * 2 in word:
                 # Runs of spaces merge with equal scores, in an order that prefixes don't share.
                 self.known[word] = np.array(self.model.encode(word[1:]), "<i4").tobytes()
                 continue
-            del last[len(os.path.commonprefix([before, word])) + 1 :]
-            self._extend(word, last)
+            shared = len(os.path.commonprefix([before, word])) + 1
+            del last[shared:], endings[shared:]
+            self._extend(word, last, endings)
             before, end, codes = word, len(word), []
             while end:
                 piece = last[end]
