@@ -9,13 +9,13 @@ mixes languages is labelled word by word, and the document by the largest share.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,8 @@ TRAINING_PASSES = 40
 SEGMENT = 32  # words that the forward-backward passes take side by side
 GROUP_WORDS = 200_000
 REMEMBERED_WORDS = 200_000
-WORD = re.compile(r"[^\W\d_]+")
+SPAN_CHARS = 1000  # and of these at most so many characters, for texts without spaces
+WORD = regex.compile(r"\p{L}+")
 RESULT = "struct<lang_pred: string, score: double>"
 
 
@@ -160,6 +161,8 @@ def training_words(docs: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, list
     words = chosen.select("lang", "doc_id", F.split("text", " ").alias("words"))
     start = F.pmod(F.xxhash64("doc_id", F.lit("span")), F.greatest(F.size("words") - TRAINING_SPAN, F.lit(0)) + 1) + 1
     spans = words.select("lang", "doc_id", F.array_join(F.slice("words", start.cast("int"), TRAINING_SPAN), " ").alias("span"))
+    first = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.greatest(F.length("span") - SPAN_CHARS, F.lit(0)) + 1) + 1
+    spans = spans.withColumn("span", F.substr("span", first.cast("int"), F.lit(SPAN_CHARS)))
     found: dict[str, list[str]] = {}
     for lang, _, span in sorted((r for r in spans.collect()), key=lambda r: (r[0], r[1] is None, r[1])):
         found.setdefault(lang, []).extend(WORD.findall(span.lower()))
@@ -231,7 +234,7 @@ def _posteriors(e: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def predict_languages(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """`docs` with a column `language`: struct of lang_pred and score.
+    """`docs` with a column `language`, in place of any of that name: struct of lang_pred and score.
 
     The model is fitted on about `training_rows` documents of each language in
     `labelled` (columns doc_id, text, lang), a bounded sample; rows without text

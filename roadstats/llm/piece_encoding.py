@@ -26,7 +26,8 @@ MARK = "▁"  # stands for a space, and is put in front of every text
 # No piece joins letters with other signs, so a word may be cut there: fewer distinct words remain.
 OTHER = r"\W\d_²"
 WORD = re.compile(f"{MARK}*(?:[^{OTHER}]+|(?:(?!{MARK})[{OTHER}])+)|{MARK}+")
-REMEMBERED = 250_000  # words, pairs of pieces, and steps, until the memory of each starts afresh
+REMEMBERED = 250_000  # words, and steps, until the memory of each starts afresh
+REMEMBERED_PAIRS = 1_000_000  # of pieces
 GROUP_CHARS = 1_000_000
 
 
@@ -102,7 +103,7 @@ class PieceEncoder:
         return b"".join(self.coded[self.bytes[bytes([b])]] for b in letter.encode()) if self.bytes else self.coded[self.unknown]
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.fits) > REMEMBERED:
+        if len(self.fits) > REMEMBERED_PAIRS:
             self.fits = {}
         if len(self.steps) > REMEMBERED:
             self.steps = {}

@@ -35,7 +35,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     grows little faster than its length.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    full_lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, r"^[\x20\x09-\x0D]+$", "")), lambda x: x != "")
+    full_lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, r"^[\x20\x09-\x0D]+\z", "")), lambda x: x != "")
     read = docs.select(
         "doc_id", "lang", "source",
         F.array_remove(F.split(text, WHITE_SPACE), "").alias("words"),

@@ -19,7 +19,7 @@ def measures(text):
 
 
 def test_counts_match_plain_python(spark):
-    texts = [None, "", " \n ", "a a a a a", "x y z\nx y z\n\nx y z q", "#|a b <c>", "one two three four " * 3000, "a b c " + "w " * 80, "a b c d b c d"]
+    texts = [None, "", " \n ", "a a a a a", "x y z\nx y z\n\nx y z q", "#|a b <c>", "one two three four " * 3000, "a b c " + "w " * 80, "a b c d b c d", " \u0085\n  \u0085\n \u0085", " \n \n"]
     found = quality_rules.rate_documents(docs(spark, [(i, t, None, "s") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
     for text, r in zip(texts, found, strict=True):
         n, chars, symbols, dup, repeated = measures(text or "")
@@ -57,16 +57,22 @@ def made_up(letters, n, seed):
 def test_languages_are_told_apart_on_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "hijklmno"}
     rows = [(i, made_up(letters[x], 80, i), x, "s") for i in range(60) for x in [("aa", "bb")[i % 2]]]
-    tests = [(100, made_up("abcdefgh", 30, 1000), None, None), (101, made_up("hijklmno", 5000, 1001), None, None), (102, None, "aa", None), (103, "123 !", "aa", None), (104, "", None, None)]
+    tests = [(100, made_up("abcdefgh", 30, 1000), None, None), (101, made_up("hijklmno", 5000, 1001), None, None), (102, None, "aa", None), (103, "123 !", "aa", None), (104, "", None, None), (105, "½ ² ①", "aa", None)]
     found = {r.doc_id: r.language for r in language_id.predict_languages(docs(spark, tests), docs(spark, rows)).collect()}
     assert (found[100].lang_pred, found[101].lang_pred) == ("aa", "bb")
     assert all(0.9 < found[i].score <= 1 for i in (100, 101))
-    assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (102, 103, 104))
+    assert all((found[i].lang_pred, found[i].score) == ("und", 0) for i in (102, 103, 104, 105))
     unlabelled = language_id.predict_languages(docs(spark, tests), docs(spark, []))
     assert {r.language.lang_pred for r in unlabelled.collect()} == {"und"}
     assert language_id.in_known_language(docs(spark, rows + tests[2:])).count() == 60
 
 
+def test_training_texts_without_spaces_are_cut(spark):
+    rows = [(i, made_up("abcdefgh", 20_000, i).replace(" ", ""), "aa", "s") for i in range(5)]
+    found = language_id.training_words(docs(spark, rows))["aa"]
+    assert 0 < sum(map(len, found)) <= 5 * language_id.SPAN_CHARS
+
+
 def test_forward_backward_matches_all_paths():
     import itertools
 
