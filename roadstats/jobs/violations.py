@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadstats import schemas
 from roadstats.functions import calendar
 from roadstats.functions.parsing import parse_feed_timestamp, parse_iso_timestamp
-from roadstats.operators import cleaning, combine, counts, explore, filters, hotspots as hot, matching, zones
+from roadstats.operators import cleaning, combine, counts, explore, filters, hotspots as hot, matching, patterns, sites, zones
 from roadstats.sinks.files import write_verified_parquet
 from roadstats.sources.tables import Tables, scan_csv
 from roadstats.workspace import run_folder
@@ -274,11 +274,36 @@ def geo_density(spark: SparkSession, data_dir: str, cell: float = 0.01, **chosen
     return explore.geo_density(rows, cell)
 
 
+def _cells_on_map(spark: SparkSession, data_dir: str, cell: float, **chosen) -> DataFrame:
+    """The density map of rows whose coordinates are numbers."""
+    rows = combined(spark, data_dir).filter(filters.filter_test(**chosen))
+    finite = [F.abs(F.col(c)) < float("inf") for c in ("Latitude", "Longitude")]
+    return explore.geo_density(rows.filter(finite[0] & finite[1]), cell)
+
+
 def hotspot_zones(spark: SparkSession, data_dir: str, cell: float = 0.01, **chosen) -> DataFrame:
     """Dense cells of the density map, joined into zones where they touch."""
-    rows = combined(spark, data_dir).filter(filters.filter_test(**chosen))
-    on_map = [F.abs(F.col(c)) < float("inf") for c in ("Latitude", "Longitude")]
-    return zones.hotspot_zones(explore.geo_density(rows.filter(on_map[0] & on_map[1]), cell))
+    return zones.hotspot_zones(_cells_on_map(spark, data_dir, cell, **chosen))
+
+
+def patrol_posts(spark: SparkSession, data_dir: str, n: int = 5, cell: float = 0.01, **chosen) -> DataFrame:
+    """The few places from which patrols would cover the most violations, counting none twice."""
+    return zones.patrol_posts(_cells_on_map(spark, data_dir, cell, **chosen), n)
+
+
+def locate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean violations, each with its site and, where it has none, its site's position."""
+    return sites.locate_violations(clean_feed(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a site had far more violations than in the four weeks before."""
+    return sites.unusual_days(locate_violations(spark, data_dir))
+
+
+def violation_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.01, **chosen) -> DataFrame:
+    """Offences, vehicles, severities, places and times that occur together often."""
+    return patterns.violation_patterns(combined(spark, data_dir).filter(filters.filter_test(**chosen)), min_share)
 
 
 # --- the same results in SQL, for DuckDB over the same tables --------------
@@ -558,3 +583,79 @@ fits AS (
 SELECT Violation_ID, Timestamp, Location, Violation_Type, best[3] AS feed_id, best[2] AS feed_time, best[1] / 1000000 AS gap_seconds
 FROM numbered LEFT JOIN fits USING (i)
 """
+
+LOCATED_CTE = COMBINED_VIOLATIONS_CTE + r"""
+, read AS (
+    SELECT *, 'Intersection_' || regexp_extract(trim(Location, E' \t\r\n'), '^(?i:Intersection_)([0-9]+)$', 1) AS named,
+           coalesce(isfinite(Latitude) AND isfinite(Longitude) AND abs(Latitude) <= 90 AND abs(Longitude) <= 180
+                    AND (Latitude <> 0 OR Longitude <> 0), false) AS usable
+    FROM (SELECT row_number() OVER () AS i, * FROM clean)
+),
+rows AS (SELECT * REPLACE (CASE WHEN named <> 'Intersection_' THEN named END AS named) FROM read),
+centres AS (SELECT named AS place, median(Latitude) AS lat, median(Longitude) AS lon FROM rows WHERE named IS NOT NULL AND usable GROUP BY 1),
+reached AS (
+    SELECT i, place, 2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(lat - Latitude) / 2), 2)
+           + cos(radians(Latitude)) * cos(radians(lat)) * pow(sin(radians(lon - Longitude) / 2), 2)))) AS metres
+    FROM rows, centres WHERE named IS NULL AND usable
+),
+nearest AS (SELECT i, MIN((metres, place))[2] AS place FROM reached WHERE metres <= 500 GROUP BY 1),
+located AS (
+    SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, CASE WHEN usable THEN Latitude ELSE lat END AS Latitude,
+           CASE WHEN usable THEN Longitude ELSE lon END AS Longitude, coalesce(named, nearest.place) AS site
+    FROM rows LEFT JOIN nearest USING (i) LEFT JOIN centres ON centres.place = named
+)
+"""
+LOCATE_VIOLATIONS_SQL = LOCATED_CTE + "SELECT * FROM located"
+
+UNUSUAL_DAYS_SQL = LOCATED_CTE + """
+, days AS (
+    SELECT site, CAST(Timestamp AS DATE) AS Date, COUNT(*) AS n FROM located WHERE site IS NOT NULL AND Timestamp IS NOT NULL GROUP BY 1, 2
+),
+histories AS (
+    SELECT d.site, d.Date, d.n, coalesce(SUM(h.n), 0)::HUGEINT AS s, coalesce(SUM(h.n * h.n), 0)::HUGEINT AS q
+    FROM days d LEFT JOIN days h ON h.site = d.site AND h.Date BETWEEN d.Date - 28 AND d.Date - 1 GROUP BY ALL
+)
+SELECT site, Date, n AS Total_Violations, s / 28.0 AS usual FROM histories
+WHERE 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s) AND Date >= (SELECT MIN(Date) FROM days) + 28
+"""
+
+PATROL_POSTS_SQL = COMBINED_VIOLATIONS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, cells AS (
+    SELECT CAST(floor(Latitude / 0.01) AS BIGINT) AS y, CAST(floor(Longitude / 0.01) AS BIGINT) AS x, COUNT(*) AS n
+    FROM filtered WHERE isfinite(Latitude) AND isfinite(Longitude) GROUP BY 1, 2
+),
+posts AS (
+    SELECT 0 AS post, CAST(NULL AS BIGINT) AS y, CAST(NULL AS BIGINT) AS x, 0::BIGINT AS n_new, 0::BIGINT AS covered, []::STRUCT(y BIGINT, x BIGINT)[] AS taken
+    UNION ALL
+    SELECT * FROM (
+        SELECT p.post + 1, c.y, c.x, SUM(o.n)::BIGINT AS n_new, (p.covered + SUM(o.n))::BIGINT, list_append(p.taken, {'y': c.y, 'x': c.x})
+        FROM posts p, cells c JOIN cells o ON abs(o.y - c.y) <= 1 AND abs(o.x - c.x) <= 1
+        WHERE p.post < 5 AND len(list_filter(p.taken, lambda t: abs(t.y - o.y) <= 1 AND abs(t.x - o.x) <= 1)) = 0
+        GROUP BY p.post, p.covered, p.taken, c.y, c.x ORDER BY n_new DESC, c.y, c.x LIMIT 1
+    )
+)
+SELECT post, y AS lat_cell, x AS lon_cell, n_new, covered / (SELECT SUM(n) FROM cells) AS covered_share FROM posts WHERE post > 0
+"""
+
+VIOLATION_PATTERNS_SQL = COMBINED_VIOLATIONS_CTE + """
+, six AS (
+    SELECT Violation_Type AS a, Vehicle_Type AS b, Severity AS c, Location AS d,
+           CASE WHEN dayofweek(Timestamp) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS e, CAST(hour(Timestamp) // 3 * 3 AS INTEGER) AS f
+    FROM filtered
+),
+cubed AS (
+    SELECT a, b, c, d, e, f, GROUPING(a, b, c, d, e, f) AS open, COUNT(*) AS n FROM six GROUP BY CUBE (a, b, c, d, e, f)
+),
+fit AS (
+    SELECT * FROM cubed WHERE (a IS NOT NULL OR open & 32 > 0) AND (b IS NOT NULL OR open & 16 > 0) AND (c IS NOT NULL OR open & 8 > 0)
+       AND (d IS NOT NULL OR open & 4 > 0) AND (e IS NOT NULL OR open & 2 > 0) AND (f IS NOT NULL OR open & 1 > 0)
+),
+total AS (SELECT COUNT(*) AS rows FROM six),
+one AS (SELECT fit.*, n / rows AS share FROM fit, total WHERE bit_count(open) = 5)
+SELECT fit.a AS Violation_Type, fit.b AS Vehicle_Type, fit.c AS Severity, fit.d AS Location, fit.e AS Day_Type, fit.f AS Hour_Window, fit.n AS n_rows,
+       fit.n / rows / (coalesce(o1.share, 1) * coalesce(o2.share, 1) * coalesce(o3.share, 1) * coalesce(o4.share, 1) * coalesce(o5.share, 1) * coalesce(o6.share, 1)) AS lift
+FROM fit CROSS JOIN total
+LEFT JOIN one o1 ON o1.a = fit.a LEFT JOIN one o2 ON o2.b = fit.b LEFT JOIN one o3 ON o3.c = fit.c
+LEFT JOIN one o4 ON o4.d = fit.d LEFT JOIN one o5 ON o5.e = fit.e LEFT JOIN one o6 ON o6.f = fit.f
+WHERE bit_count(fit.open) <= 4 AND fit.n * 100 >= rows
+"""
