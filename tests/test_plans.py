@@ -12,13 +12,11 @@ def _plan(df):
 
 def test_feed_scan_is_pruned_and_filtered(spark, data_root):
     df = violations.count_by_location(spark, os.path.join(data_root, "sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<Location:string,Violation_Type:string>" in text or "Location:string" in text
     explain = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "PushedFilters: [In(Violation_Type" in explain
-    assert "received_at" not in explain.split("ReadSchema")[1].split("\n")[0]
+    assert "ReadSchema: struct<Location:string,Violation_Type:string>" in explain
 
 
 def test_rules_use_no_pairwise_or_python_operators(spark, data_root):
@@ -29,11 +27,13 @@ def test_rules_use_no_pairwise_or_python_operators(spark, data_root):
 
 
 def test_reports_scan_the_feed_once(spark, data_root):
-    from roadstats.plans.reports import core_report_rows
+    from roadstats.plans.reports import core_report_rows, count_cube
 
-    df = core_report_rows(violations.combined(spark, os.path.join(data_root, "sf0.001")))
-    text = _plan(df)
-    assert "PythonUDF" not in text
+    combined = violations.combined(spark, os.path.join(data_root, "sf0.001"))
+    final = count_cube(combined)._jdf.queryExecution().executedPlan().toString()
+    assert final.count("violation_feed.parquet") == 1
+    text = _plan(core_report_rows(combined))
+    assert "PythonUDF" not in text and "violation_feed" not in text  # the reports read the saved counts
 
 
 def test_rule_plans_never_read_pixels_again(spark, data_root):
