@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.rows import each_once, keyed
 from roadstats.workspace import checkpointed
 
 QUOTIENT_BITS = 12
@@ -138,6 +139,9 @@ def exact_duplicates(docs: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> Dat
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` less every document that an equal one replaces; columns unchanged."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """`docs` with one row of each group with equal texts; columns unchanged.
+
+    The row that `exact_duplicates` keeps stays.  Rows that share a doc_id, or
+    have none, are judged each by itself.
+    """
+    return each_once(docs, exact_duplicates(keyed(docs)))

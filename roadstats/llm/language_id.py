@@ -28,7 +28,7 @@ GROUP_WORDS = 200_000
 REMEMBERED_WORDS = 200_000
 SPAN_CHARS = 1000  # and of these at most so many characters, for texts without spaces
 WORD = regex.compile(r"\p{L}+")
-RESULT = "struct<lang_pred: string, score: double>"
+RESULT = "struct<lang_pred: string, score: double, familiar: double>"
 
 
 def features(word: str) -> list[str]:
@@ -54,18 +54,19 @@ class LanguageModel:
         return np.fromiter((i for r in rows for i in r), np.int64), starts
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Each word's relative likelihood under each language, remembering words met before."""
+        """Each word's relative likelihood under each language, then the share of its features that are known; remembers words."""
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known, self.scores, new = {}, None, list(set(words))
         if new:
             flat, starts = self.flat_features(new)
-            found = _likelihood(np.add.reduceat(self.weights[flat], starts))
+            familiar = np.add.reduceat(flat < len(self.index), starts, dtype=np.float32) / np.diff([*starts, len(flat)])
+            found = np.column_stack([_likelihood(np.add.reduceat(self.weights[flat], starts)), familiar.astype(np.float32)])
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.scores = found if self.scores is None else np.concatenate([self.scores, found])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
-    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float, float]]:
         group: list[list[str]] = []
         n = 0
         for text in texts:
@@ -76,20 +77,22 @@ class LanguageModel:
                 group, n = [], 0
         yield from self._predict(group)
 
-    def _predict(self, group: list[list[str]]) -> Iterator[tuple[str, float]]:
+    def _predict(self, group: list[list[str]]) -> Iterator[tuple[str, float, float]]:
         full = [words for words in group if words]
         shares = iter(())
         if full and self.languages:
             sizes = np.array([len(words) for words in full])
-            expected = expected_words(self.word_scores([w for words in full for w in words]), sizes, self.switches)
-            shares = iter(expected / sizes[:, None])
+            scores = self.word_scores([w for words in full for w in words])
+            expected = expected_words(scores[:, :-1], sizes, self.switches)
+            familiar = np.add.reduceat(scores[:, -1], np.cumsum(sizes) - sizes, dtype=float)
+            shares = iter(np.column_stack([expected, familiar]) / sizes[:, None])
         for words in group:
             if words and self.languages:
-                share = next(shares)
-                best = int(share.argmax())
-                yield self.languages[best], float(min(1.0, max(0.0, share[best])))
+                *share, familiar = next(shares)
+                best = int(np.argmax(share))
+                yield self.languages[best], float(min(1.0, max(0.0, share[best]))), float(familiar)
             else:
-                yield UNDETERMINED, 0.0
+                yield UNDETERMINED, 0.0, 0.0
 
 
 def _likelihood(scores: np.ndarray) -> np.ndarray:
@@ -234,14 +237,16 @@ def _posteriors(e: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def predict_languages(docs: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """`docs` with a column `language`, in place of any of that name: struct of lang_pred and score.
+    """`docs` with a column `language`, in place of any of that name: struct of lang_pred, score and familiar.
 
     The model is fitted on about `training_rows` documents of each language in
     `labelled` (columns doc_id, text, lang), a bounded sample; rows without text
     or lang teach nothing.  Every whole text is then labelled from its words
     alone.  `score` is the expected share of the text's words in the predicted
-    language.  A text that is null or has no letter is `und` with score 0, as is
-    every text if no row is labelled.  Repeated rows get equal results; other
+    language, and `familiar` the share of its words' affixes, n-grams and forms
+    that the model has learned from, which is low for languages it has not met.
+    A text that is null or has no letter is `und` with both 0, as is every text
+    if no row is labelled.  Repeated rows get equal results; other
     columns pass through, and an empty table stays empty.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(training_words(labelled, training_rows)))
@@ -250,15 +255,20 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, training_rows: int =
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             found = list(model.value.predict(batch.to_pylist()))
-            yield pa.StructArray.from_arrays(
-                [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], ["lang_pred", "score"]
-            )
+            names, scores, familiar = zip(*found, strict=True) if found else ((), (), ())
+            columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiar"])
 
     return docs.withColumn("language", predict("text"))
 
 
-def in_known_language(docs: DataFrame, min_share: float = 0.3) -> DataFrame:
-    """Documents of which at least `min_share` of the words are in one learned language; columns unchanged."""
+def in_known_language(docs: DataFrame, min_share: float = 0.3, min_familiar: float = 0.5) -> DataFrame:
+    """Documents with at least `min_share` of their words in one learned language; columns unchanged.
+
+    Where few languages are learned, any text leans to one of them.  So at least
+    `min_familiar` of what its words are made of must also be known to the model.
+    """
     named = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     found = predict_languages(named, docs)
-    return found.where((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= min_share)).select("doc.*")
+    known = (F.col("language.score") >= min_share) & (F.col("language.familiar") >= min_familiar)
+    return found.where((F.col("language.lang_pred") != UNDETERMINED) & known).select("doc.*")

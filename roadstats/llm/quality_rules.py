@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.rows import keyed, without_rows
 from roadstats.workspace import checkpointed
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -139,6 +140,5 @@ def rate_documents(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
 
 def of_good_quality(docs: DataFrame) -> DataFrame:
-    """`docs` less those the rules reject; columns unchanged."""
-    rejected = rate_documents(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """`docs` less those the rules reject, each row judged by itself; columns unchanged."""
+    return without_rows(docs, rate_documents(keyed(docs)).where(~F.col("kept")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.llm.components import components
+from roadstats.llm.rows import each_once, keyed
 from roadstats.workspace import checkpointed
 
 SHINGLE_WORDS = 4
@@ -131,7 +132,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """`docs` with one document of each group of near-duplicates, the smallest doc_id; columns unchanged."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """`docs` with one row of each group of near-duplicates, that with the smallest doc_id; columns unchanged.
+
+    Rows that share a doc_id, or have none, are judged each by itself.
+    """
+    found = near_duplicates(keyed(docs), shingle_words, max_bits)
+    return each_once(docs, found.select("doc_id", (F.col("component_id") == F.col("doc_id")).alias("kept")))
