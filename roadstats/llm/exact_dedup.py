@@ -20,6 +20,8 @@ from roadstats.llm.rows import each_once, keyed
 from roadstats.workspace import checkpointed
 
 QUOTIENT_BITS = 12
+SLOT_ROWS = 1 << 20  # documents that share a slot at most, on average, once there are too many for 12 bits
+HOT_PARTS = 1000  # a fingerprint is hot if more than one in so many documents has it, so there are fewer hot ones than this
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SLOTS = "quotient int, remainders binary, counts binary"
 
@@ -29,10 +31,17 @@ def _build(quotient_bits: int):
     shift = np.uint64(64 - quotient_bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        held, counts, new, n = np.empty(0, np.uint64), np.empty(0, np.int64), [], 0
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            return _merge(np.concatenate([held, *new]), np.concatenate([counts, np.ones(n, np.int64)]))
+
         for batch in batches:
-            new = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            held, counts = _merge(np.concatenate([held, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+            new.append(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+            n += len(new[-1])
+            if n > len(held) + SLOT_ROWS:  # as many as are held, so that few are sorted often
+                (held, counts), new, n = merged(), [], 0
+        held, counts = merged()
         if not len(held):
             return
         quotients = (held >> shift).astype(np.int64)
@@ -73,7 +82,7 @@ def _repeated(quotient_bits: int):
         def done() -> pa.RecordBatch:
             found, n = _merge(np.concatenate(values), np.concatenate(counts))
             full = (np.uint64(slot) << shift) | found[n > 1]
-            return pa.RecordBatch.from_arrays([pa.array(full.view(np.int64))], ["fingerprint"])
+            return pa.RecordBatch.from_arrays([pa.array(full.view(np.int64)), pa.array(n[n > 1])], ["fingerprint", "n"])
 
         for batch in batches:
             for q, r, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -90,13 +99,13 @@ def _repeated(quotient_bits: int):
 
 
 def repeated_fingerprints(fingerprints: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> DataFrame:
-    """The values of a one-column table of longs that occur more than once."""
+    """The values of a one-column table of longs that occur more than once, with how often."""
     slots = fingerprints.mapInArrow(_build(quotient_bits), SLOTS)
     dealt = slots.repartition("quotient").sortWithinPartitions("quotient")
-    return dealt.mapInArrow(_repeated(quotient_bits), "fingerprint long")
+    return dealt.mapInArrow(_repeated(quotient_bits), "fingerprint long, n long")
 
 
-def exact_duplicates(docs: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> DataFrame:
+def exact_duplicates(docs: DataFrame) -> DataFrame:
     """For each document, the document that stays in place of all with an equal text.
 
     Texts are equal when they are identical without ASCII white space.  The one
@@ -116,8 +125,15 @@ def exact_duplicates(docs: DataFrame, quotient_bits: int = QUOTIENT_BITS) -> Dat
     marked = read.withColumn("fingerprint", F.xxhash64("bare"))
     keys = checkpointed(marked.select("doc_id", "n_chars", "fingerprint", F.sha2("bare", 256).alias("text_sha256")), "text_keys")
 
-    suspects = marked.join(repeated_fingerprints(keys.select("fingerprint"), quotient_bits), "fingerprint", "left_semi")
-    # Grouping by the text itself compares bytes, and each task first folds its own copies into one row.
+    total = keys.count()
+    bits = max(QUOTIENT_BITS, (total // SLOT_ROWS).bit_length())
+    repeated = checkpointed(repeated_fingerprints(keys.select("fingerprint"), bits), "repeated_fingerprints")
+    # Copies of hot texts are found where they lie and folded into one row by each task, before any text moves.
+    is_hot = F.col("n") > total / HOT_PARTS
+    hot = F.broadcast(repeated.where(is_hot).select("fingerprint"))
+    others = marked.join(hot, "fingerprint", "left_anti").join(repeated.where(~is_hot), "fingerprint", "left_semi")
+    suspects = marked.join(hot, "fingerprint", "left_semi").union(others)
+    # Grouping by the text itself compares bytes.
     same = suspects.groupBy("fingerprint", "bare", "n_chars").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
     longest = F.struct((-F.col("n_chars")).alias("less"), F.col("first_id").isNull().alias("unnamed"), "first_id")
     groups = (

@@ -7,11 +7,14 @@ shingles they have no more shingles than there are bands, so nothing is missed.
 longer notice of t shingles lies whole in some window of under 3t, so their
 similarity is over a third, and with 16 bands they miss each other in under two
 cases of a thousand.  A match is then verified by the share of the notice's
-shingles that the window holds.
+shingles that the window holds.  Notices with fewer words than a shingle, such as
+GPLv3, have nothing to sketch and are looked up word for word.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +75,8 @@ PASSAGES = [
     ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
     ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
 ]
+# What stands before a licence's short name in package files and headings.
+LABELS = ["License:", "Licence:", "licensed under", "license is"]
 
 
 def _with_version(name: str, version: str) -> list[str]:
@@ -84,18 +89,21 @@ def common_notices() -> list[tuple[str, str]]:
     A notice that states no version goes by the family's name, such as GPL.
     """
     found = [(k, f"{under} {name}") for k, names in NAMED.items() for name in names for under in UNDER]
+    found += [(k, name) for k, names in NAMED.items() for name in names if name != k or k == "Unlicense"]
+    found += [(k, f"{label} {k}") for k in (*NAMED, *GNU) for label in LABELS]
     for k, (kind, versions) in GNU.items():
         name = f"GNU {kind}General Public License"
         found += [(k, f"{start} {x}") for x in (name, f"GNU {k}", k) for start in UNDER[:-1]]
         for full, v in versions.items():
             names = (name, f"the GNU {k}", f"under GNU {k}", f"under the {k}", f"of the {k}", f"licensed under {k}", f"License-Identifier: {k}")
             found += [(f"{k}-{full}", x) for n in names for x in _with_version(n, v)]
-            found += [(f"{k}-{full}", f"{start} {k}v{v}") for start in UNDER]
+            found += [(f"{k}-{full}", x) for x in (f"{k}v{v}", f"{k}-{full}", f"{k} {v}", f"{k} version {v}")]
             published = f"under the terms of the {name} as published by the Free Software Foundation"
             found += [(f"{k}-{full}", f"{published}{either} version {v} of the License") for either in ("", ", either")]
     for k, (names, versions) in VERSIONED.items():
         for full, v in versions.items():
             found += [(f"{k}-{full}", x) for n in (*names, f"License-Identifier: {k}") for x in _with_version(n, v)]
+            found += [(f"{k}-{full}", f"{label} {k}-{full}") for label in LABELS]
     for k, names in COMMONS.items():
         full_names = [f"Creative Commons {n}" for n in names]
         found += [(f"CC-{k}", f"{n} {x}") for n in full_names for x in ("license", "licence")]
@@ -140,28 +148,45 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
         raise ValueError(f"between 1 and {MAX_NOTICES} notices are needed, not {len(notices)}")
     table = spark.createDataFrame(notices, "license string, notice string").withColumn("notice_words", _words(F.col("notice"))).coalesce(1)
     shingles = F.greatest(F.size("notice_words") - (SHINGLE - 1), F.lit(LEAST_WINDOW))
-    return table.where(F.size("notice_words") >= SHINGLE).withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(shingles))).cast("int"))
+    return table.withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(shingles))).cast("int"))
+
+
+def _short_matches(read: DataFrame, short: DataFrame) -> DataFrame:
+    """Where documents (doc_id, words) say notices (license, said) of fewer words than a shingle, word for word."""
+    phrases = sorted({r["said"] for r in short.select("said").collect() if r["said"]}, reverse=True)  # longer before their beginnings
+    by_letter = [f"{c}(?:{'|'.join(p[1:] for p in same)})" for c, same in itertools.groupby(phrases, key=lambda p: p[0])]
+    if not phrases:
+        return read.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(1.0).alias("containment")).where("false")
+    texts = read.select("doc_id", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"))
+    # Looking ahead takes no words away from a notice that begins inside another.
+    met = texts.withColumn("found", F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?= ({'|'.join(by_letter)}) )"), F.lit(1))))
+    each = met.select("doc_id", "text", F.explode_outer("found").alias("said")).join(F.broadcast(short), "said")
+    before = F.call_function("substring_index", F.col("text"), F.concat(F.lit(" "), F.col("said"), F.lit(" ")), F.lit(1))
+    return each.select("doc_id", "license", (F.size(F.split(before, " ")) - 1).alias("first_word"), F.lit(1.0).alias("containment"))
 
 
 def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = None, contained: float = CONTAINED) -> DataFrame:
     """Each licence that a document's whole text has a notice of.
 
     `notices` are (license, text) pairs, by default the usual wordings of common
-    licences; those under four words can't be matched and are left out.  A notice
-    matches where one stretch of a text holds at least `contained` of its
-    four-word shingles, and its version numbers and GNU licence's name word for
-    word, without regard to case and punctuation.  A licence without a version,
+    licences.  A notice matches where one stretch of a text holds at least
+    `contained` of its four-word shingles, and its version numbers and GNU
+    licence's name word for word; one of under four words where all of them
+    follow one another.  Case and punctuation don't matter.  A licence without a version,
     such as GPL, is left out where the document also names a version of it.
 
     Reads doc_id and text, whatever other columns there are.  Texts that are
-    null, empty or under four words match nothing; rows that repeat a doc_id are
+    null or have no word match nothing; rows that repeat a doc_id are
     one document; an empty table gives no matches.
 
     Returns doc_id, license, containment (the best), first_word (where the first
     stretch that matches begins).
     """
     spark = docs.sparkSession
-    table = notice_table(spark, notices or NOTICES).withColumn("hashes", _hashes("notice_words"))
+    everything = notice_table(spark, notices or NOTICES)
+    is_short = F.size("notice_words") < SHINGLE
+    table = everything.where(~is_short).withColumn("hashes", _hashes("notice_words"))
+    short = everything.where(is_short).select("license", F.array_join("notice_words", " ").alias("said")).distinct()
     known = table.select("license", "notice_words", "size", _bands(F.col("hashes")).alias("bands")).collect()  # bounded by MAX_NOTICES
     read = docs.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
     hashed = read.where(F.size("words") >= SHINGLE).select("doc_id", "words", _hashes("words").alias("hashes"))
@@ -196,8 +221,8 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     share = F.size(F.array_intersect("needed", _shingles(F.col("stretch")))) / F.size("needed")
     said = F.concat(F.lit(" "), F.array_join("stretch", " "), F.lit(" "))
     told = F.forall("telling", lambda x: F.contains(said, F.concat(F.lit(" "), x, F.lit(" "))))
-    verified = retrieved.where(told).select("doc_id", "license", "first_word", share.alias("containment")).where(F.col("containment") >= contained)
-    best = verified.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    long = retrieved.where(told).select("doc_id", "license", "first_word", share.alias("containment")).where(F.col("containment") >= contained)
+    best = long.union(_short_matches(read, short)).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     # A document has few licences, so its list is short.
     listed = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "containment", "first_word")).alias("all"))
     versions = F.transform(F.filter("all", lambda x: x.license.rlike(FAMILY)), lambda x: F.regexp_replace(x.license, FAMILY, ""))

@@ -45,7 +45,15 @@ def test_dropping_copies_keeps_columns(spark):
 def test_fingerprints_that_repeat_over_partitions(spark):
     values = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 3000)
     table = spark.createDataFrame([(int(v),) for v in [*values, *values[:500], *values[:100]]], "v long").repartition(7)
-    assert {r[0] for r in exact_dedup.repeated_fingerprints(table, 3).collect()} == {int(v) for v in values[:500]}
+    found = {r.fingerprint: r.n for r in exact_dedup.repeated_fingerprints(table, 3).collect()}
+    assert found == {int(v): 3 if i < 100 else 2 for i, v in enumerate(values[:500])}
+
+
+def test_rare_and_frequent_copies_are_both_found(spark):
+    rows = [(i, "every where") for i in range(400)] + [(1000 + i, f"once {i}") for i in range(2500)] + [(5000, "once 7"), (5001, "o nce7 ")]
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs(spark, rows)).collect()}
+    assert found[399] == (0, 400) and found[1006] == (1006, 1) and len(found) == len(rows)
+    assert found[1007] == found[5000] == found[5001] == (5001, 3)
 
 
 def linked(values, max_bits):

@@ -101,12 +101,12 @@ def test_notices_in_whole_texts(spark):
     notice = dict(license_scan.NOTICES[::-1])["MIT"]
     filler = " ".join(f"w{i}" for i in range(7000))
     long = [t for k, t in license_scan.NOTICES if k == "BSD"][0]
-    rows = [(1, f"{filler}\n{notice.upper()}"), (2, f"{filler} {long.replace('binary', 'object')} {filler}"), (3, filler), (4, None), (5, "MIT License"), (6, ""), (1, notice)]
+    rows = [(1, f"{filler}\n{notice.upper()}"), (2, f"{filler} {long.replace('Redistribution', 'Copying')} {filler}"), (7, long.replace("binary", "object")), (3, filler), (4, None), (5, "MIT License"), (6, ""), (1, notice)]
     found = license_scan.license_matches(docs(spark, [(i, t, None, None) for i, t in rows]))
     got = {(r.doc_id, r.license): (round(r.containment, 2), r.first_word) for r in found.collect()}
-    assert got.keys() == {(1, "MIT")} or got.keys() == {(1, "MIT"), (2, "BSD")}
-    shingles = len(long.split()) - 4
-    assert ((2, "BSD") in got) == ((shingles - 5) / shingles >= license_scan.CONTAINED)
+    # Of the 18 shingles, a changed first word spoils one; one further in spoils four, which leaves too few.
+    assert got.keys() == {(1, "MIT"), (2, "BSD"), (5, "MIT")}
+    assert got[2, "BSD"][0] == 0.94 and got[5, "MIT"] == (1.0, 0)
     assert license_scan.license_matches(docs(spark, [])).count() == 0
 
 
@@ -130,9 +130,57 @@ def test_usual_wordings_of_common_licences(spark):
         "See https://creativecommons.org/licenses/by/4.0/ for the terms": {"CC-BY-4.0"},
         'Licensed under the Apache License, Version 2.0 (the "License");': {"Apache-2.0"},
         "It is distributed under the 3-clause BSD license.": {"BSD-3-Clause"},
+        "MIT License": {"MIT"},
+        "License: MIT": {"MIT"},
+        "GPLv3": {"GPL-3.0"},
+        "Licensed under GPLv2": {"GPL-2.0"},
+        'license = "BSD-3-Clause"': {"BSD-3-Clause"},
+        "license: Apache-2.0": {"Apache-2.0"},
+        "MIT License, GPLv2 or later": {"MIT", "GPL-2.0"},
+        "They submit licences with GPLv33 and run Apache 2.0 on a server.": set(),
         "The general public may license version 3 of the book under the counter.": set(),
     }
     found = {i: set() for i in range(len(said))}
     for r in license_scan.license_matches(docs(spark, [(i, f"Some words first. {t}\nMore words follow here.", None, None) for i, t in enumerate(said)])).collect():
         found[r.doc_id].add(r.license)
     assert dict(zip(said, found.values(), strict=True)) == said
+
+
+def plainly_found(text, notices, contained):
+    """Licences of which some stretch of the text, as long as the notice, holds enough of the notice's shingles."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    found = set()
+    for name, notice in notices:
+        needed = re.findall(r"[^\W_]+", notice.lower())
+        n = min(len(needed), license_scan.SHINGLE)
+        shingles = {tuple(needed[i : i + n]) for i in range(len(needed) - n + 1)}
+        held = [tuple(words[i : i + n]) in shingles and tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
+        span = len(needed) - n + 1
+        for i in range(len(held)):
+            if held[i] and len(set(held[i : i + span]) - {False}) >= contained * len(shingles):
+                found.add(name)
+                break
+    return found
+
+
+def test_all_that_a_plain_search_finds_is_found(spark):
+    import random
+
+    r = random.Random(5)
+    notices = [(f"n{i}", " ".join(f"{r.choice('pqrs')}{r.choice('xyz')}{r.choice('kl')}" for _ in range(n))) for i, n in enumerate([1, 2, 3, 3, 4, 5, 7, 11, 12, 30, 60, 90, 200])]
+    texts = []
+    for i in range(150):
+        parts = [" ".join(f"{r.choice('pqrs')}{r.choice('xyz')}{r.choice('km')}" for _ in range(r.randint(0, 150))) for _ in range(3)]
+        said = [r.choice(notices)[1].split() for _ in range(2)]
+        if len(said[0]) > 25:
+            said[0][r.randrange(len(said[0]))] = "changed"
+        texts.append(f"{parts[0]}, {' '.join(said[0])}. {parts[1]}\n{' '.join(said[1]).upper()} {parts[2]}")
+    found = {i: set() for i in range(len(texts))}
+    for row in license_scan.license_matches(docs(spark, [(i, t, None, None) for i, t in enumerate(texts)]), notices).collect():
+        found[row.doc_id].add(row.license)
+    expected = {i: plainly_found(t, notices, license_scan.CONTAINED) for i, t in enumerate(texts)}
+    total = sum(map(len, expected.values()))
+    missed = sum(len(expected[i] - found[i]) for i in found)
+    more = sum(len(found[i] - expected[i]) for i in found)
+    assert total > 300 and missed <= 0.002 * total
+    assert more <= 0.02 * total  # windows are a little longer than the notices
