@@ -117,9 +117,13 @@ def common_notices() -> list[tuple[str, str]]:
 NOTICES = common_notices()
 
 
+def _spaced(text: Column) -> Column:
+    """Runs of letters and digits, in lower case, with a space between them."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+
+
 def _words(text: Column) -> Column:
-    """Runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " "), "")
+    return F.array_remove(F.split(_spaced(text), " "), "")
 
 
 def _hashes(words: str) -> Column:
@@ -151,15 +155,15 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
     return table.withColumn("size", F.pow(F.lit(2), F.ceil(F.log2(shingles))).cast("int"))
 
 
-def _short_matches(read: DataFrame, short: DataFrame) -> DataFrame:
-    """Where documents (doc_id, words) say notices (license, said) of fewer words than a shingle, word for word."""
+def _short_matches(docs: DataFrame, short: DataFrame) -> DataFrame:
+    """Where documents say notices (license, said) of fewer words than a shingle, word for word."""
     phrases = sorted({r["said"] for r in short.select("said").collect() if r["said"]}, reverse=True)  # longer before their beginnings
     by_letter = [f"{c}(?:{'|'.join(p[1:] for p in same)})" for c, same in itertools.groupby(phrases, key=lambda p: p[0])]
     if not phrases:
-        return read.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(1.0).alias("containment")).where("false")
-    texts = read.select("doc_id", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"))
+        return docs.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(1.0).alias("containment")).where("false")
+    texts = docs.select("doc_id", F.concat(F.lit(" "), F.trim(_spaced(F.coalesce("text", F.lit("")))), F.lit(" ")).alias("text"))
     # Looking ahead takes no words away from a notice that begins inside another.
-    met = texts.withColumn("found", F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?= ({'|'.join(by_letter)}) )"), F.lit(1))))
+    met = texts.withColumn("found", F.array_distinct(F.regexp_extract_all("text", F.lit(f" (?=({'|'.join(by_letter)}) )"), F.lit(1))))
     each = met.select("doc_id", "text", F.explode_outer("found").alias("said")).join(F.broadcast(short), "said")
     before = F.call_function("substring_index", F.col("text"), F.concat(F.lit(" "), F.col("said"), F.lit(" ")), F.lit(1))
     return each.select("doc_id", "license", (F.size(F.split(before, " ")) - 1).alias("first_word"), F.lit(1.0).alias("containment"))
@@ -222,7 +226,7 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     said = F.concat(F.lit(" "), F.array_join("stretch", " "), F.lit(" "))
     told = F.forall("telling", lambda x: F.contains(said, F.concat(F.lit(" "), x, F.lit(" "))))
     long = retrieved.where(told).select("doc_id", "license", "first_word", share.alias("containment")).where(F.col("containment") >= contained)
-    best = long.union(_short_matches(read, short)).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    best = long.union(_short_matches(docs, short)).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     # A document has few licences, so its list is short.
     listed = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "containment", "first_word")).alias("all"))
     versions = F.transform(F.filter("all", lambda x: x.license.rlike(FAMILY)), lambda x: F.regexp_replace(x.license, FAMILY, ""))
