@@ -88,23 +88,24 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS, spare: int = SPARE_BL
 
     key = F.explode(F.array(*[F.struct(F.lit(i).alias("n"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(masks)]))
     filed = nodes.select("id", "fingerprint", key.alias("key")).select("id", "fingerprint", "key.n", "key.value")
-    sizes = checkpointed(filed.groupBy("n", "value").count().where("count > 1"), "block_sizes")
-    few = filed.join(sizes.where(F.col("count") <= crowd), ["n", "value"]).select("n", "value", "id", "fingerprint")
-    many = filed.join(sizes.where(F.col("count") > crowd), ["n", "value"], "left_semi").select("id", "fingerprint").distinct()
+    sizes = filed.groupBy("n", "value").count().where("count > 1")
+    shared = checkpointed(filed.join(sizes.hint("merge"), ["n", "value"]), "shared_blocks")
+    few = shared.where(F.col("count") <= crowd).select("n", "value", "id", "fingerprint")
+    many = shared.where(F.col("count") > crowd).select("id", "fingerprint").distinct()
 
     other = few.select("n", "value", F.col("id").alias("other_id"), F.col("fingerprint").alias("other"))
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
-    direct = few.join(other, ["n", "value"]).where((F.col("id") < F.col("other_id")) & (apart <= max_bits)).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+    direct = few.join(other.hint("merge"), ["n", "value"]).where((F.col("id") < F.col("other_id")) & (apart <= max_bits)).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
 
     # An odd limit leaves one side of the halfway values a bit less to move.
     near = many.select("id", "fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
     near = near.select("id", F.bit_count("flip").alias("moved"), F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("between"))
     if max_bits % 2:
         first = near.where(F.col("moved") < half).groupBy("between").agg(F.min("id").alias("b"))
-        halfway = near.join(first, "between").select(F.col("id").alias("a"), "b")
+        halfway = near.join(first.hint("merge"), "between").select(F.col("id").alias("a"), "b")
     else:
         first = near.groupBy("between").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-        halfway = near.join(first, "between").select(F.col("id").alias("a"), "b")
+        halfway = near.join(first.hint("merge"), "between").select(F.col("id").alias("a"), "b")
     return direct.union(halfway.where("a != b")).distinct()
 
 
@@ -126,9 +127,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     marked = checkpointed(with_fingerprint(docs, shingle_words), "simhash")
     nodes = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
-    found = components(near_links(nodes.where(F.col("id").isNotNull()), max_bits))
-    placed = nodes.join(found, nodes["id"] == found["node"], "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(placed, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    # Fingerprints are linked by their own values: ids may be wider, and the smallest is found at the end.
+    linked = nodes.where(F.col("id").isNotNull()).select(F.col("fingerprint").alias("id"), "fingerprint")
+    found = components(near_links(linked, max_bits)).hint("merge")
+    placed = nodes.join(found, nodes["fingerprint"] == found["node"], "left").select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    placed = placed.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(placed.hint("merge"), "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -87,6 +87,21 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(1, 61)} | {101: 100}
 
 
+def test_near_duplicates_send_no_table_whole_to_every_worker(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name="saved", save=simhash_dedup.checkpointed):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df, name)
+
+    monkeypatch.setattr(simhash_dedup, "checkpointed", noted)
+    monkeypatch.setattr(components, "checkpointed", noted)
+    found = simhash_dedup.near_duplicates(docs(spark, odd_rows()))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) > 3
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def plain_simhash(text):
     from xxhash import xxh64_intdigest
 
