@@ -111,6 +111,27 @@ def test_a_batch_reads_only_the_parts_of_its_images(spark, scratch):
     assert [(r.Violation_Type, r.Location) for r in detection_stream.read_detected_stream_table(spark, table).collect()] == [("No Helmet", "L")]
 
 
+def test_a_batch_of_many_images_adds_few_files_and_reads_tables_of_more_parts(spark, scratch, monkeypatch):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "detected", "ckpt"))
+    images = [f"i{k}" for k in range(300)]
+    frames = spark.createDataFrame([(i, "L", dt.datetime(2024, 3, 1), 2, 2, 1, b"\x00" * 4) for i in images], schemas.FRAME_SCHEMA)
+    names = spark.createDataFrame([(0, "person"), (1, "helmet"), (3, "motorcycle")], schemas.CLASS_NAME_SCHEMA)
+    motorcycle, rider, helmet = (0, 3, None, 0.9, 0.0, 0.0, 100.0, 100.0), (1, 0, None, 0.9, 10.0, 10.0, 20.0, 20.0), (2, 1, None, 0.9, 12.0, 10.0, 18.0, 16.0)
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schemas.DETECTION_SCHEMA).write.parquet(os.path.join(landing, name))
+        detection_stream.stream_detect_violations(spark, landing + "/*", frames, names, table, ckpt)
+        files = glob.glob(f"{table}/arrived/batch_id={len(os.listdir(landing)) - 1}/*/part=*/*.parquet")
+        return len(files), detection_stream.read_detected_stream_table(spark, table).count()
+
+    with monkeypatch.context() as earlier:
+        earlier.setattr(detection_stream, "PARTS", 512)
+        assert land("first", [(i, *motorcycle) for i in images])[0] > 150
+    files, violations = land("second", [(i, *rider) for i in images])
+    assert files <= 40 and violations == 300
+    assert land("third", [(i, *helmet) for i in images[:100]])[1] == 200
+
+
 def test_half_written_batch_is_ignored_and_replayed(spark, scratch):
     table, rows = os.path.join(scratch, "t"), spark.range(3)
     rows.write.parquet(os.path.join(table, "batch_id=0", "attempt=stopped"))
