@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.llm.worker_memory import forget_encoders, give_back
+
 UNDETERMINED = "und"
 TRAINING_ROWS = 600  # documents of each language that the model is fitted on, about
 TRAINING_SPAN = 64  # words taken from a random place in each of them
@@ -253,11 +255,13 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, training_rows: int =
 
     @F.arrow_udf(RESULT)
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_encoders()
         for batch in texts:
-            found = list(model.value.predict(batch.to_pylist()))
+            found = list(model.value.predict(text.as_py() for text in batch))
             names, scores, familiar = zip(*found, strict=True) if found else ((), (), ())
             columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.float64())]
             yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiar"])
+            give_back()
 
     return docs.withColumn("language", predict("text"))
 

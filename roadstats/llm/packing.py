@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.llm.text_encoder import text_encoder
+from roadstats.llm.worker_memory import in_slices
 from roadstats.workspace import checkpointed
 
 SEQUENCE = 2048
@@ -63,7 +64,7 @@ def _encoded(tokenizer: str, end_id: int):
         end = np.array([end_id], encoder.dtype).tobytes()
         bucket = (np.arange(encoder.tokenizer.get_vocab_size(), dtype=np.uint64) * np.uint64(salt) >> np.uint64(16)) % np.uint64(BUCKETS)
         bucket = bucket.astype(np.int64)
-        for batch in texts:
+        for batch in in_slices(texts):
             ids = [x + end for x in encoder.encode(batch.to_pylist())]
             points = np.zeros((len(ids), DIMENSIONS))
             for i, x in enumerate(ids):

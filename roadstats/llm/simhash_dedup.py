@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadstats.llm.components import components
 from roadstats.llm.rows import each_once, keyed
+from roadstats.llm.worker_memory import forget_encoders, in_slices
 from roadstats.workspace import checkpointed
 
 SHINGLE_WORDS = 4
@@ -53,7 +54,8 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
 
     @F.arrow_udf("long")
     def simhash(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        forget_encoders()
+        for batch in in_slices(texts):
             yield pa.array([fingerprint(t.as_py(), shingle_words) for t in batch], pa.int64())
 
     return docs.select("doc_id", simhash("text").alias("fingerprint"))
