@@ -30,6 +30,56 @@ REMEMBERED_CHARS = 8_000_000
 GROUP_CHARS = 1_000_000
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are Latin-1, and no special token (they all hold one of these signs) can be inside."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return "<" not in text and "[" not in text
+
+
+class ByteLevelPieces(dict):
+    """Ids of the pieces of texts, as bytes, found when a piece is first looked up.
+
+    Latin pieces are split here where the tokenizer would, so only the merges are
+    left to the library; it encodes the others whole.  When many are remembered,
+    those not looked up lately are forgotten.
+    """
+
+    def __init__(self, tokenizer, width: int):
+        self.tokenizer, self.width = tokenizer, width
+        self.merge = tokenizer.model.tokenize
+        self.spelling = {i: tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))[0][0] for i in range(256)}
+        self.older: dict[str, bytes] = {}
+        self.chars = 0
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
+        self[piece] = ids
+        self.chars += len(piece)
+        return ids
+
+    def _encode(self, piece: str) -> bytes:
+        if is_latin(piece):
+            words = LATIN_WITH_SPACES.findall(piece)
+            if len(words) > 1:
+                return b"".join(map(self.__getitem__, words))
+            found = [x.id for x in self.merge(piece.translate(self.spelling))]
+        else:
+            found = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        return b"".join([x.to_bytes(self.width, "little") for x in found])
+
+    def forget_unused(self) -> None:
+        if self.chars > REMEMBERED_CHARS // 2:
+            self.older = {}
+            self.older = dict(self)
+            self.clear()
+            self.chars = 0
+
+
 class TextEncoder:
     """Ids of texts as bytes of little-endian unsigned integers, two or four bytes each."""
 
@@ -45,27 +95,19 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, object] = {}
         self.known_chars = 0
+        self.byte_level: ByteLevelPieces | None = None
         self.split = self._splitter(spec)
 
-    @staticmethod
-    def _is_latin(text: str) -> bool:
-        """Whether all characters are Latin-1, and no special token (they all hold one of these signs) can be inside."""
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return False
-        return "<" not in text and "[" not in text
-
     def _splitter(self, spec: dict):
         """How texts may be cut for this tokenizer; whole texts where no rule is known."""
         for token in spec.get("added_tokens") or []:
             if token["lstrip"] or token["rstrip"] or token["single_word"] or not re.fullmatch(r"[<\[]\S+", token["content"]):
                 return lambda text: [text]
-        is_latin = self._is_latin
         if spec["model"].get("end_of_word_suffix"):  # white space only separates words, and case is dropped
             return lambda text: LATIN_WORDS.findall(text.lower()) if is_latin(text) else WORDS.findall(text)
         before = spec.get("pre_tokenizer") or {}
         if spec.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex") and not before.get("add_prefix_space"):
+            self.byte_level = ByteLevelPieces(self.tokenizer, self.dtype.itemsize)
 
             def with_spaces(text: str) -> list[str]:
                 if is_latin(text):
@@ -103,8 +145,13 @@ class TextEncoder:
             yield map(self.known.__getitem__, pieces)
 
     def encode(self, texts: list[str | None]):
-        for found in self.values(texts):
-            yield b"".join(found)
+        if self.byte_level is None:
+            for found in self.values(texts):
+                yield b"".join(found)
+            return
+        for text in texts:
+            self.byte_level.forget_unused()
+            yield b"".join(map(self.byte_level.__getitem__, self.split(text))) if text else b""
 
 
 class TokenCounter(TextEncoder):

@@ -36,6 +36,22 @@ def test_pieces_give_the_librarys_ids(name):
     assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == library_ids(name, texts)
 
 
+def test_only_words_beyond_latin_go_through_the_whole_tokenizer(monkeypatch):
+    encoder = text_encoder.TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer, whole = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            whole.extend(pieces)
+            return tokenizer.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = encoder.byte_level.tokenizer = Watched()
+    monkeypatch.setattr(text_encoder, "REMEMBERED_CHARS", 60)  # words are forgotten and met again
+    texts = [f"The lights, red{i}  at “Café” don't 日本 change.\n <|endoftext|>" for i in range(40)] + ["the lights\n\n  are  red "]
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == library_ids("byte_bpe_50k.json", texts)
+    assert set(whole) == {" “Café”", " 日本", " change.\n <|endoftext|>"}
+
+
 def test_sentence_pieces_give_the_librarys_ids():
     path = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
